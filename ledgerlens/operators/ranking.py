@@ -67,32 +67,50 @@ def _range_id(df: DataFrame, key_cols: list[str], n_rows: int, rows_per_range: i
     return df.withColumn("_range", rid), len(bounds) + 1
 
 
-def weight_before(df: DataFrame, key_cols: list[str], weight: Column | None = None,
-                  out_col: str = "before", rows_per_range: int = ROWS_PER_RANGE,
-                  seed: int = 17, n_rows: int | None = None) -> DataFrame:
-    """Add ``out_col`` = total weight of the rows strictly before each row.
+def running_totals(df: DataFrame, key_cols: list[str], weights: dict[str, Column],
+                   rows_per_range: int = ROWS_PER_RANGE, seed: int = 17,
+                   n_rows: int | None = None) -> DataFrame:
+    """Add, for every ``name -> weight`` pair, a column ``name`` = total weight
+    of the rows strictly before each row in ``key_cols`` order.
 
-    ``key_cols`` must order the rows totally (unique, non-null); ``weight``
-    defaults to 1, making ``out_col + 1`` the global row number.  The input
+    ``key_cols`` must order the rows totally (unique, non-null).  The input
     should be a stored table (it is scanned for the count, the sample, the
     range totals and the result).
     """
     if n_rows is None:
         n_rows = df.count()
-    w = F.lit(1).cast("bigint") if weight is None else weight.cast("bigint")
-    ranged, n_ranges = _range_id(df.withColumn("_w", w), key_cols, n_rows, rows_per_range, seed)
+    tmp = {name: f"_w_{i}" for i, name in enumerate(weights)}
+    weighted = df
+    for name, col in weights.items():
+        weighted = weighted.withColumn(tmp[name], col.cast("bigint"))
+    ranged, n_ranges = _range_id(weighted, key_cols, n_rows, rows_per_range, seed)
+    offsets: dict[str, Column] = {}
     if n_ranges == 1:
-        offset = F.lit(0).cast("bigint")
+        offsets = {name: F.lit(0).cast("bigint") for name in weights}
     else:
-        totals = dict((r["_range"], r["t"]) for r in
-                      ranged.groupBy("_range").agg(F.sum("_w").alias("t")).collect())
-        offsets, acc = [], 0
-        for i in range(n_ranges):
-            offsets.append(acc)
-            acc += totals.get(i, 0) or 0
-        offset = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offsets]),
-                              F.col("_range") + 1)
+        rows = ranged.groupBy("_range").agg(
+            *[F.sum(tmp[name]).alias(tmp[name]) for name in weights]).collect()
+        by_range = {r["_range"]: r for r in rows}
+        for name in weights:
+            acc, offs = 0, []
+            for i in range(n_ranges):
+                offs.append(acc)
+                acc += (by_range[i][tmp[name]] or 0) if i in by_range else 0
+            offsets[name] = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offs]),
+                                         F.col("_range") + 1)
     win = (Window.partitionBy("_range").orderBy(*[F.col(c).asc() for c in key_cols])
            .rowsBetween(Window.unboundedPreceding, -1))
-    inside = F.coalesce(F.sum("_w").over(win), F.lit(0)).cast("bigint")
-    return ranged.withColumn(out_col, offset + inside).drop("_range", "_w")
+    out = ranged
+    for name in weights:
+        inside = F.coalesce(F.sum(tmp[name]).over(win), F.lit(0)).cast("bigint")
+        out = out.withColumn(name, offsets[name] + inside)
+    return out.drop("_range", *tmp.values())
+
+
+def weight_before(df: DataFrame, key_cols: list[str], weight: Column | None = None,
+                  out_col: str = "before", rows_per_range: int = ROWS_PER_RANGE,
+                  seed: int = 17, n_rows: int | None = None) -> DataFrame:
+    """Add ``out_col`` = total weight (default 1 per row) of the rows strictly
+    before each row, so ``out_col + 1`` is the global row number."""
+    w = F.lit(1) if weight is None else weight
+    return running_totals(df, key_cols, {out_col: w}, rows_per_range, seed, n_rows)
