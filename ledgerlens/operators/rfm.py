@@ -42,7 +42,7 @@ def rfm_values(tx: DataFrame) -> DataFrame:
                          F.sum("TotalPrice").alias("_spend")))
     anchor = per_customer.select(F.date_add(F.max(F.to_date("_last_ts")), 1)).scalar()
     return (per_customer
-            .filter(F.col("_spend") > 0)
+            .filter((F.col("_spend") > 0) & F.col("CustomerID").isNotNull())
             .select(F.col("CustomerID").cast("bigint"),
                     F.datediff(anchor, F.to_date("_last_ts")).cast("int").alias("Recency"),
                     F.col("Frequency").cast("bigint"),

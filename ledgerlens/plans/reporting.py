@@ -181,3 +181,13 @@ def top_customers_by_monetary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def weekday_revenue_filled(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.weekday_revenue_filled(stages.cleaned_lines(spark, data_dir))
+
+
+def approx_rfm_quintile_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.operators.approx import approx_quintile_edges
+    return approx_quintile_edges(stages.customers(spark, data_dir))
+
+
+def approx_monthly_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    from ledgerlens.operators.approx import approx_monthly_active
+    return approx_monthly_active(stages.cleaned_lines(spark, data_dir))

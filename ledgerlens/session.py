@@ -88,3 +88,33 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     path = new_work_path(spark, name)
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable in executor Python workers.
+
+    Needed only where the package is not installed on the executors: the
+    package is zipped into the shared folder (when it is a mounted path) and
+    added with ``addPyFile``.  Done once per SparkContext.
+    """
+    import os
+    import zipfile
+
+    sc = spark.sparkContext
+    marker = "spark.ledgerlens.shipped"
+    if sc.getLocalProperty(marker) == "1" or getattr(sc, "_ledgerlens_shipped", False):
+        return
+    root = shared_dir(spark)
+    local_root = root[len("file:"):] if root.startswith("file:") else root
+    if "://" in local_root:
+        raise RuntimeError("install ledgerlens on the executors; cannot stage it to " + root)
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    target = os.path.join(local_root, f"ledgerlens-{uuid.uuid4().hex}.zip")
+    with zipfile.ZipFile(target, "w") as zf:
+        for base, _, files in os.walk(pkg_dir):
+            for name in files:
+                if name.endswith((".py", ".sql")):
+                    full = os.path.join(base, name)
+                    zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    sc.addPyFile(target)
+    sc._ledgerlens_shipped = True
