@@ -31,11 +31,13 @@ def parse_invoice_date_or_null(text: Column) -> Column:
 
 
 def parse_invoice_date(text: Column) -> Column:
-    """Like :func:`parse_invoice_date_or_null`, but a non-null text that fits
-    neither layout stops the job instead of silently losing the line."""
-    parsed = parse_invoice_date_or_null(text)
+    """Timestamp without zone from either feed layout; a non-null text that is
+    not a valid date in either layout stops the job instead of silently
+    losing the line.  Two cheap pattern checks pick the layout, then one
+    parse runs."""
     return (F.when(text.isNull(), F.lit(None).cast("timestamp_ntz"))
-            .when(parsed.isNotNull(), parsed)
+            .when(text.rlike(_US_DATE), F.to_timestamp_ntz(text, F.lit("M/d/yyyy H:mm")))
+            .when(text.rlike(_ISO_DATE), F.to_timestamp_ntz(text, F.lit("yyyy-MM-dd HH:mm:ss")))
             .otherwise(F.raise_error(F.concat(F.lit("unparseable InvoiceDate: "), text))
                        .cast("timestamp_ntz")))
 
