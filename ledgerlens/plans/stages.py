@@ -62,7 +62,11 @@ def landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleaned transactions as a lazy plan over the raw table."""
+    """Cleaned transactions: the stored table when this session already
+    stored it for the current input, else a lazy plan over the raw table."""
+    key = (spark.sparkContext.applicationId, "transactions", _sig(data_dir))
+    if key in _STAGES:
+        return _STAGES[key]
     return clean_transactions(raw_lines(spark, data_dir))
 
 
@@ -79,7 +83,7 @@ def stored_cleaned_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rfm_values table (stored)."""
     return _cached(spark, ("rfm_values", _sig(data_dir)),
-                   lambda: materialize(rfm_values(cleaned_lines(spark, data_dir)), "rfm_values"))
+                   lambda: materialize(rfm_values(stored_cleaned_lines(spark, data_dir)), "rfm_values"))
 
 
 def scored_customers(spark: SparkSession, data_dir: str, strict_reference: bool = False) -> DataFrame:
