@@ -20,13 +20,6 @@ def round_money(amount: Column, scale: int = 2, precision: int = 18) -> Column:
     return F.round(amount, scale).cast(f"decimal({precision},{scale})")
 
 
-def share_pct(part: Column, whole: Column, precision: int = 5) -> Column:
-    """100 x part / whole rounded half up to 2 places (decimal); null when the
-    whole is zero."""
-    ratio = F.try_divide(part.cast("decimal(38,10)") * F.lit(100), whole.cast("decimal(38,10)"))
-    return F.round(ratio, 2).cast(f"decimal({precision},2)")
-
-
 def exact_ratio_half_up(num_sql: str, den_sql: str, scale: int = 2, mult: int = 1,
                         precision: int = 18):
     """round_half_up(mult x num / den, scale) computed exactly.
