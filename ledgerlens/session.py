@@ -9,6 +9,8 @@ an ordinary Parquet scan with pushdown.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -47,29 +49,21 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for intermediate tables.
 
     Taken from the running SparkContext's checkpoint directory, which Spark
-    fills from ``spark.checkpoint.dir``.  Raises when none is configured,
-    because a machine-local fallback would break on a cluster.
+    fills from ``spark.checkpoint.dir``.  A session in local mode that names
+    none gets a new temporary folder; a cluster must name one, because its
+    executors do not see each other's disks.
     """
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
+    path = sc.getCheckpointDir() or sc.getConf().get("spark.checkpoint.dir", None)
     if not path:
-        path = sc.getConf().get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-            path = sc.getCheckpointDir()
-    if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: configure a shared folder for "
-            "intermediate tables")
-    return path.rstrip("/")
-
-
-def ensure_checkpoint_dir(spark: SparkSession, fallback: str) -> str:
-    """Use the configured checkpoint folder, or ``fallback`` when none is set."""
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir() and not sc.getConf().get("spark.checkpoint.dir", None):
-        sc.setCheckpointDir(fallback)
-    return shared_dir(spark)
+        if not re.fullmatch(r"local(\[[^\]]*\])?", sc.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: configure a shared folder for "
+                "intermediate tables")
+        path = tempfile.mkdtemp(prefix="ledgerlens-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(path)
+    return sc.getCheckpointDir().rstrip("/")
 
 
 def new_work_path(spark: SparkSession, name: str) -> str:

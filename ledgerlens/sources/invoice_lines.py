@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerlens import schemas
+from ledgerlens.session import apply_recommended_conf
 
 
 def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -13,6 +14,7 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
     ``fmt='csv'`` reads the shop's CSV export: a header line, ISO-8859-1,
     values with commas double-quoted; ``loaded_at`` is then null.
     """
+    apply_recommended_conf(spark)
     if fmt == "parquet":
         return spark.read.schema(schemas.INVOICE_LINES).parquet(path)
     if fmt == "csv":
@@ -27,11 +29,13 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
 
 def read_db_transactions(spark: SparkSession, path: str) -> DataFrame:
     """The reporting database's transactions table as stored (Parquet copy)."""
+    apply_recommended_conf(spark)
     return spark.read.schema(schemas.DB_TRANSACTIONS).parquet(path)
 
 
 def read_landing_files(spark: SparkSession, path: str) -> DataFrame:
     """Landed raw files: name, arrival time, size and bytes."""
+    apply_recommended_conf(spark)
     return spark.read.schema(schemas.LANDING_FILES).parquet(path)
 
 

@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, functions as F
 
 from ledgerlens.functions.parsing import parse_customer_id, parse_invoice_date_or_null
 from ledgerlens.schemas import SOURCE_COLUMNS
+from ledgerlens.session import materialize, ship_package
 
 N_FIELDS = len(SOURCE_COLUMNS)
 _NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
@@ -152,6 +153,7 @@ def parse_files(batches):
 
 def parsed_records(landing: DataFrame) -> DataFrame:
     """Text records of every landed file (rows and rejects)."""
+    ship_package(landing.sparkSession)
     return landing.select("file_name", "content").mapInPandas(parse_files, PARSED_SCHEMA)
 
 
@@ -194,7 +196,6 @@ def ingest(landing: DataFrame, raw_lines_path: str, quarantine_path: str,
             if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
                 raise
     records = parsed_records(todo)
-    from ledgerlens.session import materialize
     records = materialize(records, "landing_records")
     prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
     spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
