@@ -115,8 +115,11 @@ def rule_ablations(ledger: DataFrame, version: int = 2) -> DataFrame:
 
 def passing(docs: DataFrame, version: int = 2) -> DataFrame:
     """The documents that a policy keeps, with their own columns."""
-    kept = quality_ledger(docs.select(F.struct("*").alias("_row"), "text")).where(~breaks(POLICIES[version]))
-    return kept.select("_row.*")
+    ledger = quality_ledger(docs.select(F.struct("*").alias("_row"), "text"))
+    # The optimiser would copy the measurements into the filter and evaluate them
+    # for every window; it never moves a filter below a column like this one.
+    placed = ledger.withColumn("_part", F.spark_partition_id())
+    return placed.where(~breaks(POLICIES[version]) & (F.col("_part") >= 0)).select("_row.*")
 
 
 def document_quality(spark: SparkSession, data_dir: str, version: int = 2) -> DataFrame:
