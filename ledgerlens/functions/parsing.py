@@ -47,6 +47,14 @@ def parse_customer_id(text: Column) -> Column:
     return F.trim(text).try_cast("decimal(38,6)").cast("bigint")
 
 
+def require_customer_id(text: Column) -> Column:
+    """Like ``parse_customer_id``, but a non-null text that is no number stops
+    the job instead of silently losing the line."""
+    number = parse_customer_id(text)
+    return (F.when(text.isNull() | number.isNotNull(), number)
+            .otherwise(F.raise_error(F.concat(F.lit("unparseable CustomerID: "), text)).cast("bigint")))
+
+
 def is_cancellation(invoice_no: Column, prefix: str = "C") -> Column:
     """True for invoice numbers starting with the (case-sensitive) prefix;
     false for a null number, which the cleaning keeps."""

@@ -48,15 +48,15 @@ def segment_of(r: Column, f: Column, m: Column) -> Column:
 
 def cluster_label_of(r: Column, f: Column, m: Column,
                      mean_r: Column, mean_f: Column, mean_m: Column,
-                     strict_reference: bool = False) -> Column:
+                     double_reversal: bool = False) -> Column:
     """Name a cluster from its mean recency, frequency and spend (r, f, m)
     against the overall means.  Comparisons are strict; first match wins.
 
-    ``strict_reference`` reproduces the original tool's slip of comparing the
+    ``double_reversal`` reproduces the original tool's slip of comparing the
     cluster's frequency with the overall mean *recency* in the
     'Loyal/Big Spenders' rule.
     """
-    loyal_f = mean_r if strict_reference else mean_f
+    loyal_f = mean_r if double_reversal else mean_f
     return (F.when((r < mean_r) & (f > mean_f) & (m > mean_m), "Best Customers")
             .when((r > mean_r) & (f < mean_f) & (m < mean_m), "Lost Customers")
             .when((r < mean_r) & (f < mean_f), "Recent/New Customers")

@@ -12,7 +12,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, functions as F
 
-from ledgerlens.functions import is_cancellation, line_total, parse_customer_id, parse_invoice_date
+from ledgerlens.functions import is_cancellation, line_total, parse_invoice_date
+from ledgerlens.functions.parsing import require_customer_id
 from ledgerlens.schemas import SOURCE_COLUMNS
 
 
@@ -33,12 +34,12 @@ def drop_non_positive(df: DataFrame) -> DataFrame:
 
 def normalize_types(df: DataFrame) -> DataFrame:
     """Parse InvoiceDate (either feed layout, failing on any other text) and
-    CustomerID ('123' and '123.0' both give 123)."""
+    CustomerID ('123' and '123.0' both give 123; other text fails too)."""
     out = df
     if dict(df.dtypes)["InvoiceDate"] == "string":
         out = out.withColumn("InvoiceDate", parse_invoice_date(F.col("InvoiceDate")))
     if dict(df.dtypes)["CustomerID"] == "string":
-        out = out.withColumn("CustomerID", parse_customer_id(F.col("CustomerID")))
+        out = out.withColumn("CustomerID", require_customer_id(F.col("CustomerID")))
     return out
 
 
@@ -62,7 +63,6 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
                .transform(drop_cancelled)
                .transform(drop_non_positive)
                .transform(normalize_types)
-               .transform(drop_missing_customer)
                .transform(drop_duplicate_lines)
                .transform(with_total_price))
     return cleaned.select(*SOURCE_COLUMNS, "TotalPrice")

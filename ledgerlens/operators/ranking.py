@@ -4,7 +4,7 @@ A plain ``Window.orderBy`` puts the whole table in a single partition.  Here
 the ordering is split into ranges instead:
 
 1. a bounded random sample of the ordering key picks range boundaries on the
-   driver (at most ``SAMPLE_ROWS`` rows travel there);
+   driver (some tens of rows a range travel there);
 2. each row gets its range id by comparing its key with the boundaries
    (a literal array, so the id is deterministic and a lost task recomputes
    the same value);
@@ -30,7 +30,6 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 ROWS_PER_RANGE = 2_000_000
 # Sample rows collected to choose boundaries, per range.
 SAMPLE_PER_RANGE = 40
-SAMPLE_ROWS = 200_000
 
 
 def _literal(value, dtype: str) -> Column:
@@ -45,10 +44,8 @@ def _range_id(df: DataFrame, key_cols: list[str], n_rows: int, rows_per_range: i
     n_ranges = max(1, math.ceil(n_rows / rows_per_range))
     if n_ranges == 1:
         return df.withColumn("_range", F.lit(0)), 1
-    target = min(SAMPLE_ROWS, n_ranges * SAMPLE_PER_RANGE)
-    fraction = min(1.0, 1.5 * target / max(n_rows, 1))
-    sample = (df.select(*key_cols).sample(withReplacement=False, fraction=fraction, seed=seed)
-              .limit(SAMPLE_ROWS).collect())
+    fraction = min(1.0, 1.5 * n_ranges * SAMPLE_PER_RANGE / max(n_rows, 1))
+    sample = df.select(*key_cols).sample(withReplacement=False, fraction=fraction, seed=seed).collect()
     keys = sorted(tuple(r) for r in sample if all(v is not None for v in r))
     bounds = []
     for i in range(1, n_ranges):

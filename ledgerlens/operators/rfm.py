@@ -24,9 +24,6 @@ from pyspark.sql import DataFrame, functions as F
 from ledgerlens.functions import quintile_bucket, segment_of
 from ledgerlens.operators.ranking import ROWS_PER_RANGE, weight_before
 
-# A value lookup (one row per distinct value) is broadcast only below this
-# many rows; its exact size is counted before the join is planned.
-BROADCAST_ROWS = 1_000_000
 
 QUANTILES = [Fraction(i, 5) for i in range(6)]
 
@@ -100,30 +97,30 @@ def quintile_edges(values: DataFrame, metric: str, n: int | None = None,
     return MetricEdges(metric, n, edges, len(set(edges)) == len(edges)), vc
 
 
-def _score_lookup(rfm: DataFrame, metric: str, reverse: bool, strict_reference: bool,
-                  rows_per_range: int) -> tuple[DataFrame, str, int]:
-    """(lookup frame, join key, lookup rows) giving ``score`` for ``metric``."""
+def _score_lookup(rfm: DataFrame, metric: str, reverse: bool, double_reversal: bool,
+                  rows_per_range: int) -> tuple[DataFrame, str]:
+    """(lookup frame, join key) giving ``score`` for ``metric``."""
     n = rfm.filter(F.col(metric).isNotNull()).count()
     info, vc = quintile_edges(rfm, metric, n, rows_per_range)
     if info.distinct:
         bucket = quintile_bucket(F.col("before") + 1, F.lit(n))
         score = (F.lit(6) - bucket) if reverse else bucket
         lookup = vc.select(metric, score.cast("int").alias("score"))
-        return lookup, metric, vc.count()
-    # Position path: order by value, then CustomerID.  The original tool ranked
-    # Recency descending here *and* reversed the labels; strict mode keeps that.
+        return lookup, metric
+    # Position path: order by value, then CustomerID.  With
+    # double reversal Recency is ranked descending *and* its labels are reversed.
     key = F.col(metric).cast("decimal(38,2)")
-    if reverse and strict_reference:
+    if reverse and double_reversal:
         key = -key
     keyed = (rfm.filter(F.col(metric).isNotNull())
              .select("CustomerID", key.alias("_key")))
     ranked = weight_before(keyed, ["_key", "CustomerID"], rows_per_range=rows_per_range, n_rows=n)
     bucket = quintile_bucket(F.col("before") + 1, F.lit(n))
     score = (F.lit(6) - bucket) if reverse else bucket
-    return ranked.select("CustomerID", score.cast("int").alias("score")), "CustomerID", n
+    return ranked.select("CustomerID", score.cast("int").alias("score")), "CustomerID"
 
 
-def rfm_scores(rfm: DataFrame, strict_reference: bool = False,
+def rfm_scores(rfm: DataFrame, double_reversal: bool = False,
                rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
     """Add R_Score, F_Score, M_Score (1..5; most recent scores 5), the digit
     string RFM_Score and the sum RFM_Total.  ``rfm`` should be a stored table:
@@ -132,10 +129,8 @@ def rfm_scores(rfm: DataFrame, strict_reference: bool = False,
     for metric, name, reverse in [("Recency", "R_Score", True),
                                   ("Frequency", "F_Score", False),
                                   ("Monetary", "M_Score", False)]:
-        lookup, key, rows = _score_lookup(rfm, metric, reverse, strict_reference, rows_per_range)
+        lookup, key = _score_lookup(rfm, metric, reverse, double_reversal, rows_per_range)
         lookup = lookup.withColumnRenamed("score", name)
-        if rows <= BROADCAST_ROWS:
-            lookup = F.broadcast(lookup)
         out = out.join(lookup, on=key, how="left")
     cols = [c for c in rfm.columns]
     return out.select(

@@ -76,10 +76,13 @@ def rfm_histograms(rfm: DataFrame) -> DataFrame:
         F.when(F.col("a") == F.col("b"), F.col("a") - 0.5).otherwise(F.col("a")).alias("lo"),
         F.when(F.col("a") == F.col("b"), F.col("a") + 0.5).otherwise(F.col("b")).alias("hi"))
     stats = stats.withColumn("step", (F.col("hi") - F.col("lo")) / F.col("k"))
+    # Division can round a value on an edge into the wrong bin, so the edges decide.
+    edge = lambda index: F.col("lo") + index * F.col("step")
+    near = F.col("near")
     binned = (long.join(F.broadcast(stats), "metric")
-              .withColumn("bin_index", F.least(
-                  F.col("k") - 1,
-                  F.greatest(F.lit(0), F.floor((F.col("x") - F.col("lo")) / F.col("step")).cast("int"))))
+              .withColumn("near", F.floor((F.col("x") - F.col("lo")) / F.col("step")).cast("int"))
+              .withColumn("bin_index", F.least(F.col("k") - 1, F.greatest(F.lit(0), F.when(
+                  F.col("x") < edge(near), near - 1).when(F.col("x") >= edge(near + 1), near + 1).otherwise(near))))
               .groupBy("metric", "bin_index").agg(F.count(F.lit(1)).alias("count")))
     bins = stats.select("metric", "lo", "step", "k",
                         F.explode(F.sequence(F.lit(0), F.col("k") - 1)).alias("bin_index"))

@@ -30,7 +30,7 @@ def clv_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def clv_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    return clv.clv_features(stages.cleaned_lines(spark, data_dir), stages.segments(spark, data_dir))
+    return clv.clv_features(stages.stored_cleaned_lines(spark, data_dir), stages.segments(spark, data_dir))
 
 
 def clv_train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:

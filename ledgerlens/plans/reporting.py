@@ -28,7 +28,7 @@ def score_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def score_rfm_strict(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.scored_customers(spark, data_dir, strict_reference=True)
+    return stages.scored_customers(spark, data_dir, double_reversal=True)
 
 
 def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -132,7 +132,7 @@ def bi_measures_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def transactions_with_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dashboard.transactions_with_segments(stages.cleaned_lines(spark, data_dir),
+    return dashboard.transactions_with_segments(stages.stored_cleaned_lines(spark, data_dir),
                                                 stages.segments(spark, data_dir))
 
 
@@ -143,7 +143,7 @@ def weekly_customer_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_products_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     return dashboard.top_products_by_segment(
-        dashboard.transactions_with_segments(stages.cleaned_lines(spark, data_dir),
+        dashboard.transactions_with_segments(stages.stored_cleaned_lines(spark, data_dir),
                                              stages.segments(spark, data_dir)))
 
 

@@ -86,11 +86,11 @@ def customers(spark: SparkSession, data_dir: str) -> DataFrame:
                    lambda: materialize(rfm_values(stored_cleaned_lines(spark, data_dir)), "rfm_values"))
 
 
-def scored_customers(spark: SparkSession, data_dir: str, strict_reference: bool = False) -> DataFrame:
+def scored_customers(spark: SparkSession, data_dir: str, double_reversal: bool = False) -> DataFrame:
     """The rfm_scores table (stored)."""
-    return _cached(spark, ("rfm_scores", strict_reference, _sig(data_dir)),
+    return _cached(spark, ("rfm_scores", double_reversal, _sig(data_dir)),
                    lambda: materialize(rfm_scores(customers(spark, data_dir),
-                                                  strict_reference=strict_reference), "rfm_scores"))
+                                                  double_reversal=double_reversal), "rfm_scores"))
 
 
 def segments(spark: SparkSession, data_dir: str) -> DataFrame:

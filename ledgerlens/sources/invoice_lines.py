@@ -16,6 +16,8 @@ def read_invoice_lines(spark: SparkSession, path: str, fmt: str = "parquet") ->
     """
     apply_recommended_conf(spark)
     if fmt == "parquet":
+        if missing := set(schemas.INVOICE_LINES.fieldNames()) - set(spark.read.parquet(path).columns):
+            raise ValueError(f"{path} has no column {', '.join(sorted(missing))}")
         return spark.read.schema(schemas.INVOICE_LINES).parquet(path)
     if fmt == "csv":
         from pyspark.sql import functions as F

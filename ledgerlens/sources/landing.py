@@ -110,9 +110,11 @@ def xlsx_records(file_name: str, content: bytes) -> list[dict]:
     date_col = SOURCE_COLUMNS.index("InvoiceDate")
     for pos, row in enumerate(sheet.iter(f"{_NS}row")):
         fields = [None] * N_FIELDS
+        col = -1
         for cell in row.iter(f"{_NS}c"):
-            col = _col_index(cell.get("r")) if cell.get("r") else None
-            if col is None or col >= N_FIELDS:
+            # A cell without a reference follows the one before it.
+            col = _col_index(cell.get("r")) if cell.get("r") else col + 1
+            if col >= N_FIELDS:
                 continue
             kind = cell.get("t")
             v = cell.find(f"{_NS}v")

@@ -39,7 +39,7 @@ def test_recency_fallback_most_recent_scores_five(spark):
 
 def test_recency_fallback_strict_reproduces_original(spark):
     df = _rfm(spark, recency=[1, 1, 1, 1, 1, 1, 20, 30, 40, 50])
-    assert _scores(df, "R_Score", strict_reference=True) == [3, 3, 2, 2, 1, 1, 4, 4, 5, 5]
+    assert _scores(df, "R_Score", double_reversal=True) == [3, 3, 2, 2, 1, 1, 4, 4, 5, 5]
 
 
 def test_multi_range_ranking_matches_single_range(spark):
