@@ -75,7 +75,8 @@ def _drawn(key: str, attempt: int) -> Column:
                       F.translate(F.substring(F.reverse(draw), 1, 8), "abcdef", "170395"))
     octets = F.concat_ws(".", *[(digit(4 * i + 1) % 254 + 1).cast("string") for i in range(4)])
     syllable = lambda at: F.element_at(F.array(*map(F.lit, SYLLABLES)), F.conv(F.substring(draw, at, 1), 16, 10).cast("int") + 1)
-    made = F.initcap(F.concat(*[syllable(i) for i in range(5, 10)]))
+    # Names grow with each draw, so that there are always enough.
+    made = F.initcap(F.concat(*[syllable(i) for i in range(5, min(10 + attempt, 60))]))
     first = F.lit(None).cast("string")
     for gender, names in FIRST_NAMES.items():
         first = F.when(F.col("gender") == gender,
