@@ -26,8 +26,10 @@ BANDS, BAND_VALUES = 32, 4
 VALUES = BANDS * BAND_VALUES
 STEP = 16
 TOLERANCE = 1e-4
-# Members of one bucket that a task compares at once; larger buckets are split.
+# Members of one bucket, and five-grams of their texts, that a task compares at
+# once; larger buckets are split, and every two parts are compared.
 BLOCK = 2048
+BLOCK_GRAMS = 1_000_000
 REMEMBERED = 700_000
 
 _MIX = np.random.default_rng(20).integers(0, 2**63, WORDS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -108,86 +110,168 @@ def surviving_pairs(signatures: np.ndarray, left: np.ndarray, right: np.ndarray,
     return alive
 
 
-def _compare_buckets(threshold: float):
-    """Arrow batches of bucket members, sorted by bucket, to surviving pairs."""
-    def pairs(table: pa.Table) -> pa.RecordBatch:
-        column = lambda name: table.column(name).to_numpy()
-        bucket, band, ids, block = map(column, ("bucket", "band", "id", "block"))
-        cross = column("cross")
-        values = np.frombuffer(b"".join(table.column("values").to_pylist()), np.uint16).reshape(-1, VALUES)
+def _connect(root: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Join the sets that the rows left[i] and right[i] are in.
+
+    ``root`` names the set of each row by the smallest row in it.
+    """
+    apart = root[left] != root[right]
+    for a, b in zip(root[left[apart]].tolist(), root[right[apart]].tolist()):
+        while root[a] != a:
+            a = int(root[a])
+        while root[b] != b:
+            b = int(root[b])
+        root[max(a, b)] = min(a, b)
+    while (root != root[root]).any():
+        root[:] = root[root]
+
+
+def _signatures(table) -> np.ndarray:
+    return np.frombuffer(b"".join(table.column("values").to_pylist()), np.uint16).reshape(-1, VALUES)
+
+
+def _by_whole_buckets(fn, batches):
+    """Apply ``fn`` to tables of whole buckets, from Arrow batches sorted by bucket."""
+    held = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        table = pa.Table.from_batches([*held, batch])
+        buckets = table.column("bucket").to_numpy()
+        whole = int(np.searchsorted(buckets, buckets[-1]))
+        if whole:
+            yield fn(table.slice(0, whole))
+        held = table.slice(whole).to_batches()
+    if held:
+        yield fn(pa.Table.from_batches(held))
+
+
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Deal the rows of each key out so that every two of them meet in one bucket.
+
+    ``blocks`` says into how many parts a key is split; each part meets itself
+    and every other part (then ``cross`` holds, and only pairs across count).
+    """
+    return (rows.withColumn("block", F.pmod(F.xxhash64("id", *keys), F.col("blocks")).cast("int"))
+            .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            .withColumn("cross", F.col("other") != F.col("block"))
+            .withColumn("bucket", F.xxhash64(*keys, F.least("block", "other"), F.greatest("block", "other")))
+            .drop("blocks", "other"))
+
+
+def _sorted_buckets(rows: DataFrame) -> DataFrame:
+    return rows.repartition(shuffle_partitions(rows.sparkSession), "bucket").sortWithinPartitions("bucket")
+
+
+def _candidates(threshold: float):
+    """Which members of the buckets hang together by pairs that pruning keeps.
+
+    Each member is named with one other of its set, so the rows grow with the
+    members, not with their pairs.  Members known to hang together are not
+    compared again.
+    """
+    def compare(table: pa.Table) -> pa.RecordBatch:
+        bucket, band, ids, block, cross = (
+            table.column(c).to_numpy() for c in ("bucket", "band", "id", "block", "cross"))
+        values = _signatures(table)
         keys = values.view(np.uint64)
-        found = []
         rows = np.arange(len(ids))
+        root, left = rows.copy(), rows
         for apart in range(1, len(ids)):
-            left = rows[:-apart] if apart == 1 else left[left + apart < len(ids)]
+            left = left[left + apart < len(ids)]
             left = left[bucket[left] == bucket[left + apart]]
             if not len(left):
                 break
-            at = left[(block[left] != block[left + apart]) == cross[left]]
+            at = left[((block[left] != block[left + apart]) == cross[left]) & (root[left] != root[left + apart])]
             # A pair belongs to the first band in which it agrees.
             same = keys[at] == keys[at + apart]
             at = at[same.any(axis=1) & (same.argmax(axis=1) == band[at])]
             kept = at[surviving_pairs(values, at, at + apart, threshold)]
-            found.append(np.stack([ids[kept], ids[kept + apart]]))
-        a, b = np.concatenate(found, axis=1) if found else np.zeros((2, 0), np.int64)
-        return pa.RecordBatch.from_arrays([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-    def run(batches):
-        held = []
-        for batch in batches:
-            if not batch.num_rows:
-                continue
-            table = pa.Table.from_batches([*held, batch])
-            buckets = table.column("bucket").to_numpy()
-            whole = int(np.searchsorted(buckets, buckets[-1]))
-            if whole:
-                yield pairs(table.slice(0, whole))
-            held = table.slice(whole).combine_chunks().to_batches()
-        if held:
-            yield pairs(pa.Table.from_batches(held))
+            if len(kept):
+                _connect(root, kept, kept + apart)
+        named = rows[root != rows]
+        return pa.RecordBatch.from_arrays([pa.array(ids[named]), pa.array(ids[root[named]])], names=["a", "b"])
 
-    return run
+    return lambda batches: _by_whole_buckets(compare, batches)
 
 
-def similar_classes(members: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """Pairs (a, b) of classes whose five-grams reach the threshold, verified.
+def _verified(threshold: float):
+    """Links of the members of each bucket, on their whole sets of five-grams.
 
-    ``members`` has one row a class: id, text, values (its MinHash signature).
+    Gives for each member how many documents it is linked to, and the first
+    member that it hangs together with.
+    """
+    def links(block, cross, values, copies, texts):
+        sets = [shingles(t) for t in texts]
+        sizes = np.array([len(s) for s in sets])
+        different, grams = np.unique(np.concatenate(sets), return_inverse=True)
+        starts = np.append(0, np.cumsum(sizes))
+        present = np.zeros(len(different), np.int32)
+        rows = np.arange(len(sets))
+        linked, root = np.zeros(len(rows), np.int64), rows.copy()
+        for row in rows[:-1]:
+            others = rows[row + 1:]
+            others = others[(block[others] != block[row]) == cross[row]]
+            others = others[surviving_pairs(values, np.full(len(others), row), others, threshold)]
+            if not len(others):
+                continue
+            own = grams[starts[row]:starts[row + 1]]
+            present[own] = 1
+            after = starts[row + 1]
+            shared = np.add.reduceat(present[grams[after:]], starts[row + 1:-1] - after)[others - row - 1]
+            present[own] = 0
+            close = others[shared >= threshold * (sizes[row] + sizes[others] - shared)]
+            linked[row] += copies[close].sum()
+            linked[close] += copies[row]
+            if (root[close] != root[row]).any():
+                _connect(root, np.full(len(close), row), close)
+        return linked, root
+
+    def verify(table: pa.Table) -> pa.RecordBatch:
+        bucket, ids, block, cross, copies = (
+            table.column(c).to_numpy() for c in ("bucket", "id", "block", "cross", "copies"))
+        values, texts = _signatures(table), table.column("text").to_pylist()
+        edges = [0, *(np.flatnonzero(np.diff(bucket)) + 1).tolist(), len(ids)]
+        linked, to = np.zeros(len(ids), np.int64), ids.copy()
+        for part in map(slice, edges, edges[1:]):
+            linked[part], root = links(block[part], cross[part], values[part], copies[part], texts[part])
+            to[part] = ids[part][root]
+        return pa.RecordBatch.from_arrays([pa.array(ids), pa.array(to), pa.array(linked)], names=["id", "to", "linked"])
+
+    return lambda batches: _by_whole_buckets(verify, batches)
+
+
+def similar_classes(classes: DataFrame, texts: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """Links between classes whose five-grams reach the threshold, verified.
+
+    ``classes`` has id, copies (its documents), size (its five-grams) and values
+    (its MinHash signature); ``texts`` has id and text.  Returns rows of id, to
+    (a class that it hangs together with, or itself) and linked (documents of
+    other classes that it is linked to), to be summed by id.
     """
-    spark = members.sparkSession
+    spark = classes.sparkSession
     ship_package(spark)
 
     def bands(batch):
-        values = np.frombuffer(b"".join(batch.column("values").to_pylist()), np.uint16).reshape(-1, VALUES)
-        keys = values.view(np.int64)
-        return {"id": batch.column("id"), "keys": keys.tolist()}
+        return {"id": batch.column("id"), "keys": _signatures(batch).view(np.int64).tolist()}
 
-    rows = (map_batches(members.select("id", "values"), bands, "id long, keys array<bigint>")
+    rows = (map_batches(classes.select("id", "values"), bands, "id long, keys array<bigint>")
             .select("id", F.posexplode("keys").alias("band", "key")))
-    sizes = rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
-    blocks = F.ceil(F.col("n") / BLOCK).cast("int")
-    crowded = materialize(
-        rows.join(sizes, ["band", "key"]).withColumn("blocks", blocks)
-        .withColumn("block", F.pmod(F.xxhash64("id", "band"), F.col("blocks")).cast("int"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-        .select("id", "band", "block", (F.col("other") != F.col("block")).alias("cross"),
-                F.xxhash64("band", "key", F.least("block", "other"), F.greatest("block", "other")).alias("bucket")),
-        "near-buckets")
-    pairs = materialize(
-        crowded.join(members.select("id", "values"), "id")
-        .repartition(shuffle_partitions(spark), "bucket").sortWithinPartitions("bucket")
-        .mapInArrow(_compare_buckets(threshold), "a long, b long"), "near-candidates")
-
-    def sets(batch):
-        return {"id": batch.column("id"), "grams": [shingles(t).view(np.int64) for t in texts_of(batch)]}
-
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    grams = materialize(map_batches(members.select("id", "text").join(paired, "id"), sets,
-                                    "id long, grams array<bigint>"), "near-grams")
-    side = lambda name: grams.select(F.col("id").alias(name), F.col("grams").alias(f"{name}_grams"))
-    shared = F.size(F.array_intersect("a_grams", "b_grams"))
-    return (pairs.join(side("a"), "a").join(side("b"), "b")
-            .where(shared >= threshold * (F.size("a_grams") + F.size("b_grams") - shared)).select("a", "b"))
+    sizes = (rows.groupBy("band", "key").agg(F.count("*").alias("n")).where("n > 1")
+             .select("band", "key", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    crowded = materialize(_dealt(rows.join(sizes, ["band", "key"]), "band", "key").drop("key"), "near-buckets")
+    pairs = _sorted_buckets(crowded.join(classes.select("id", "values"), "id")).mapInArrow(
+        _candidates(threshold), "a long, b long")
+    near = connected(materialize(pairs.distinct(), "near-candidates"))
+
+    # Whole texts travel once for each part that their set is split into.
+    placed = classes.join(near, "id")
+    blocks = placed.groupBy("group").agg(F.greatest(
+        F.ceil(F.count("*") / BLOCK), F.ceil(F.sum("size") / BLOCK_GRAMS)).cast("int").alias("blocks"))
+    dealt = _dealt(placed.join(blocks, "group").select("id", "group", "blocks", "copies", "values"), "group")
+    wanted = texts.join(near.select("id"), "id", "left_semi").dropDuplicates(["id"])
+    return _sorted_buckets(dealt.drop("group").join(wanted, "id")).mapInArrow(
+        _verified(threshold), "id long, to long, linked long")
 
 
 def connected(pairs: DataFrame) -> DataFrame:
@@ -221,23 +305,24 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
         return {"doc_id": batch.column("doc_id"),
                 "content": [int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else None for s in found],
                 "total": [int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in found],
+                "size": [len(s) for s in found],
                 "values": [signature(s).tobytes() if len(s) else None for s in found]}
 
     texts = docs.select("doc_id", "text").where("doc_id is not null")
-    signed = materialize(map_batches(texts, sign, "doc_id long, content long, total long, values binary"),
+    signed = materialize(map_batches(texts, sign, "doc_id long, content long, total long, size long, values binary"),
                          "near-signatures")
     classes = materialize(
         signed.where("content is not null").groupBy("content", "total")
-        .agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.first("values").alias("values")), "near-classes")
-    members = (texts.dropDuplicates(["doc_id"]).withColumnRenamed("doc_id", "id")
-               .join(classes.select("id", "values"), "id"))
-    pairs = materialize(similar_classes(members, threshold), "near-pairs")
-    both = pairs.union(pairs.select("b", "a")).toDF("id", "to")
-    links = both.join(classes.select(F.col("id").alias("to"), "n"), "to").groupBy("id").agg(F.sum("n").alias("linked"))
-    described = (classes.join(links, "id", "left").join(connected(pairs), "id", "left")
+        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"),
+             F.first("values").alias("values")), "near-classes")
+    links = materialize(similar_classes(
+        classes, texts.withColumnRenamed("doc_id", "id"), threshold), "near-links")
+    linked = links.groupBy("id").agg(F.sum("linked").alias("linked"))
+    groups = connected(links.where("id <> to").select(F.col("id").alias("a"), F.col("to").alias("b")))
+    described = (classes.join(linked, "id", "left").join(groups, "id", "left")
                  .select("content", "total", F.col("id").alias("class_id"),
                          F.coalesce("group", "id").alias("group_id"),
-                         (F.col("n") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")))
+                         (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")))
     return signed.select("doc_id", "content", "total").join(described, ["content", "total"], "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
         F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
