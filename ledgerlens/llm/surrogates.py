@@ -30,6 +30,8 @@ FIRST_NAMES = {
 # Sixteen syllables, one for each hexadecimal digit.
 SYLLABLES = "ba de fi go ka le mi no pa re si to va we zi lo".split()
 LATIN, CYRILLIC = "abdefgiklmnoprstvwz", "абдефгиклмнопрствуз"
+# Draws after which numbers may get longer, as a short format can run out of them.
+SAME_LENGTH_DRAWS = 8
 
 _ALL_TITLES = "|".join(t for names in TITLES.values() for t in names)
 NAME = rf"(?<![\p{{L}}\p{{N}}])(?:{_ALL_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
@@ -72,7 +74,7 @@ def _drawn(key: str, attempt: int) -> Column:
     draw = F.sha2(F.concat_ws("\x1f", F.lit(key), "kind", "entity", F.lit(str(attempt))), 256)
     digit = lambda at: F.conv(F.substring(draw, at, 4), 16, 10).cast("int")
     digits = F.concat(*[(digit(4 * i + 1) % 10).cast("string") for i in range(16)],
-                      F.translate(F.substring(F.reverse(draw), 1, 8), "abcdef", "170395"))
+                      F.translate(F.substring(F.reverse(draw), 1, 24), "abcdef", "170395"))
     octets = F.concat_ws(".", *[(digit(4 * i + 1) % 254 + 1).cast("string") for i in range(4)])
     syllable = lambda at: F.element_at(F.array(*map(F.lit, SYLLABLES)), F.conv(F.substring(draw, at, 1), 16, 10).cast("int") + 1)
     # Names grow with each draw, so that there are always enough.
@@ -85,7 +87,8 @@ def _drawn(key: str, attempt: int) -> Column:
     cyrillic = F.translate(whole, LATIN + LATIN.upper() + "hujcyxHUJCYX",
                            CYRILLIC + CYRILLIC.upper() + "хужцыкХУЖЦЫК")
     letters = F.translate(F.substring(draw, 1, 12), "0123456789", "ghjkmnprst")
-    return (F.when(F.col("kind").isin("phone", "number"), digits.substr(F.lit(1), F.length("entity")))
+    longer = max(0, attempt - SAME_LENGTH_DRAWS)
+    return (F.when(F.col("kind").isin("phone", "number"), digits.substr(F.lit(1), F.length("entity") + longer))
             .when(F.col("kind") == "address", octets)
             .when(F.col("kind") == "secret", draw.substr(F.lit(1), F.length("entity")))
             .when(F.col("kind") == "email", F.concat(letters, F.lit("@example."), F.regexp_extract("entity", r"([^.]+)$", 1)))
@@ -124,7 +127,8 @@ def _in_format(kind: Column, value: Column, surrogate: Column) -> Column:
 
     upper = (F.upper(value) == value) & (kind == "secret")
     return (F.when(kind.isin("phone", "number"),
-                   F.array_join(F.transform(F.split(value, ""), next_digit), ""))
+                   F.concat(F.array_join(F.transform(F.split(value, ""), next_digit), ""),
+                            surrogate.substr(F.length(F.regexp_replace(value, r"\D", "")) + 1, F.lit(40))))
             .when(kind == "name", F.concat(F.regexp_extract(value, r"^(\S+ )", 1), surrogate))
             .when(upper, F.upper(surrogate)).otherwise(surrogate))
 
