@@ -14,18 +14,19 @@ from ledgerlens.plans import stages
 
 
 def churn_run(spark: SparkSession, data_dir: str) -> churn.ChurnRun:
-    return stages._cached(spark, ("churn_run", stages._sig(data_dir)),
+    return stages._cached(spark, ("churn_run", stages._sig(spark, data_dir)),
                           lambda: churn.run_churn(stages.segments(spark, data_dir)))
 
 
 def churn_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the churn_predictions table (to ``output_dir`` when given) and
-    return it."""
+    """Replace the churn_predictions table in ``output_dir``, and the reports on
+    the test rows beside it, and return the predictions.  Without a folder
+    nothing is written."""
     out = churn.churn_predictions(churn_run(spark, data_dir))
     if output_dir:
-        out.write.mode("overwrite").parquet(f"{output_dir}/churn_predictions")
-        return spark.read.parquet(f"{output_dir}/churn_predictions")
-    return out
+        for name, report in churn_test_metrics(spark, data_dir).items():
+            stages.published(report, output_dir, f"churn_{name}")
+    return stages.published(out, output_dir, "churn_predictions")
 
 
 def churn_test_metrics(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:

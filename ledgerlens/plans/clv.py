@@ -15,18 +15,19 @@ from ledgerlens.plans import stages
 
 
 def clv_run(spark: SparkSession, data_dir: str) -> clv.ClvRun:
-    return stages._cached(spark, ("clv_run", stages._sig(data_dir)),
+    return stages._cached(spark, ("clv_run", stages._sig(spark, data_dir)),
                           lambda: clv.run_clv(stages.stored_cleaned_lines(spark, data_dir),
                                               stages.segments(spark, data_dir)))
 
 
 def clv_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the clv_predictions table (to ``output_dir`` when given) and return it."""
+    """Replace the clv_predictions table in ``output_dir``, and the metrics on
+    the test rows beside it, and return the predictions.  Without a folder
+    nothing is written."""
     out = clv.clv_predictions(clv_run(spark, data_dir))
     if output_dir:
-        out.write.mode("overwrite").parquet(f"{output_dir}/clv_predictions")
-        return spark.read.parquet(f"{output_dir}/clv_predictions")
-    return out
+        stages.published(clv_regression_metrics(spark, data_dir), output_dir, "clv_regression_metrics")
+    return stages.published(out, output_dir, "clv_predictions")
 
 
 def clv_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,11 @@ from ledgerlens.operators import cleaning, dashboard, marts, reports, rfm, stats
 from ledgerlens.plans import stages
 
 
-def clean_invoice_lines_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.stored_cleaned_lines(spark, data_dir)
+def clean_invoice_lines_report(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replaces the cleaned_transactions table and the data quality summary of the destination, if one is given."""
+    if destination:
+        stages.published(data_quality_summary(spark, data_dir), destination, "data_quality_summary")
+    return stages.published(stages.stored_cleaned_lines(spark, data_dir), destination, "cleaned_transactions")
 
 
 def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,20 +22,23 @@ def data_quality_summary(spark: SparkSession, data_dir: str) -> DataFrame:
                                          stages.cleaned_lines(spark, data_dir))
 
 
-def compute_rfm_values(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.customers(spark, data_dir)
+def compute_rfm_values(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replaces the rfm_values table of the destination, if one is given."""
+    return stages.published(stages.customers(spark, data_dir), destination, "rfm_values")
 
 
-def score_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.scored_customers(spark, data_dir)
+def score_rfm(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replaces the rfm_scores table of the destination, if one is given."""
+    return stages.published(stages.scored_customers(spark, data_dir), destination, "rfm_scores")
 
 
 def score_rfm_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.scored_customers(spark, data_dir, double_reversal=True)
 
 
-def assign_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stages.segments(spark, data_dir)
+def assign_segments(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Replaces the customer_segments table of the destination, if one is given."""
+    return stages.published(stages.segments(spark, data_dir), destination, "customer_segments")
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
