@@ -25,6 +25,8 @@ from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
+from ledgerlens.session import materialize
+
 # Rows per range: each range is sorted by one task, so this bounds a task's
 # sort at roughly this many rows.
 ROWS_PER_RANGE = 2_000_000
@@ -111,3 +113,30 @@ def weight_before(df: DataFrame, key_cols: list[str], weight: Column | None = No
     before each row, so ``out_col + 1`` is the global row number."""
     w = F.lit(1) if weight is None else weight
     return running_totals(df, key_cols, {out_col: w}, rows_per_range, seed, n_rows)
+
+
+def exact_quantiles(df: DataFrame, value: str, shares: dict[str, float], by: str | None = None,
+                    rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Exact, linearly interpolated quantiles of a column: one row per ``by``
+    value (which must be few and not null), one column per name in ``shares``.
+
+    They are read from running counts of the different values, so no task ever
+    holds all values of a group.  Null values are left out.
+    """
+    group = [by] if by else []
+    counts = materialize(df.where(F.col(value).isNotNull()).groupBy(*group, value).agg(F.count("*").alias("_n")),
+                         "value-counts")
+    placed = weight_before(counts, [*group, value], F.col("_n"), "_before", rows_per_range)
+    totals = placed.groupBy(*group).agg(F.min("_before").alias("_start"), F.sum("_n").alias("_all"))
+    rows = placed.join(F.broadcast(totals), by) if by else placed.crossJoin(F.broadcast(totals))
+    first = F.col("_before") - F.col("_start")
+    at = lambda place: F.max(F.when((first <= place) & (place < first + F.col("_n")), F.col(value)))
+    picked, columns = [], []
+    for name, share in shares.items():
+        place = F.lit(share) * (F.col("_all") - 1)
+        low, high = F.floor(place), F.ceil(place)
+        picked += [at(low).alias(f"_low_{name}"), at(high).alias(f"_high_{name}"),
+                   F.max(place - low).alias(f"_past_{name}"), F.max(high - place).alias(f"_left_{name}")]
+        low, high, past, left = (F.col(f"_{part}_{name}") for part in ("low", "high", "past", "left"))
+        columns.append(F.when(low == high, low).otherwise(left * low + past * high).alias(name))
+    return rows.groupBy(*group).agg(*picked).select(*group, *columns)

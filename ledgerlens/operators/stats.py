@@ -1,8 +1,7 @@
 """Exploratory statistics: the tables behind the EDA charts.
 
-Quantiles are exact and linearly interpolated (Spark's ``percentile``);
-per-group quantiles run on the customer table, which is grouped by at most
-twelve segments after a partial aggregation of value counts.
+Quantiles are exact and linearly interpolated, read from running counts of
+the different values.
 """
 
 from __future__ import annotations
@@ -11,6 +10,7 @@ import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
+from ledgerlens.operators.ranking import exact_quantiles
 from ledgerlens.schemas import RFM_METRICS
 
 _DEC = "decimal(18,2)"
@@ -58,8 +58,8 @@ def rfm_histograms(rfm: DataFrame) -> DataFrame:
     """
     long = _long_metrics(rfm).filter(F.col("x").isNotNull())
     stats = (long.groupBy("metric").agg(
-        F.count(F.lit(1)).alias("n"), F.min("x").alias("a"), F.max("x").alias("b"),
-        F.percentile("x", 0.25).alias("q1"), F.percentile("x", 0.75).alias("q3")))
+        F.count(F.lit(1)).alias("n"), F.min("x").alias("a"), F.max("x").alias("b"))
+        .join(F.broadcast(exact_quantiles(long, "x", {"q1": 0.25, "q3": 0.75}, by="metric")), "metric"))
     width = F.least(
         (F.col("b") - F.col("a")) / (F.log2("n") + F.lit(1.0)),
         F.when(F.col("q3") - F.col("q1") > 0,
@@ -146,19 +146,18 @@ def monetary_box_stats(seg: DataFrame) -> DataFrame:
     """Box-plot statistics of spend per segment, ordered by median, with the
     overall 95th percentile as a cap."""
     x = F.col("Monetary").cast("double")
-    quart = seg.groupBy("Segment").agg(
-        F.percentile(x, 0.25).alias("q1"), F.percentile(x, 0.5).alias("median"),
-        F.percentile(x, 0.75).alias("q3"))
+    spend = seg.select("Segment", x.alias("x"))
+    quart = exact_quantiles(spend, "x", {"q1": 0.25, "median": 0.5, "q3": 0.75}, by="Segment")
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
-    cap = seg.agg(F.percentile(x, 0.95).alias("cap"))
+    cap = exact_quantiles(spend, "x", {"cap": 0.95})
     lo = F.col("q1") - 1.5 * F.col("iqr")
     hi = F.col("q3") + 1.5 * F.col("iqr")
-    whiskers = (seg.select("Segment", x.alias("x")).join(F.broadcast(quart), "Segment")
+    whiskers = (spend.join(F.broadcast(quart), "Segment")
                 .groupBy("Segment")
                 .agg(F.min(F.when(F.col("x") >= lo, F.col("x"))).alias("whisker_low"),
                      F.max(F.when(F.col("x") <= hi, F.col("x"))).alias("whisker_high"),
                      F.first("q1").alias("q1"), F.first("q3").alias("q3")))
-    out_count = (seg.select("Segment", x.alias("x")).join(F.broadcast(whiskers), "Segment")
+    out_count = (spend.join(F.broadcast(whiskers), "Segment")
                  .groupBy("Segment")
                  .agg(F.count_if((F.col("x") < F.col("whisker_low")) | (F.col("x") > F.col("whisker_high")))
                       .alias("outliers")))
@@ -177,7 +176,7 @@ def correlation_matrix(seg: DataFrame, cols: list[str] = CORRELATION_COLUMNS) ->
     """Pearson correlation for every ordered pair of ``cols`` over rows where
     both are non-null; null for zero variance or fewer than two rows.  One
     aggregation computes all pairwise moments; the pairs are then unpivoted."""
-    pairs = [(a, b) for a in cols for b in cols]
+    pairs = [(a, b) for i, a in enumerate(cols) for b in cols[i:]]
     aggs = []
     for i, (a, b) in enumerate(pairs):
         xa, xb = F.col(a).cast("double"), F.col(b).cast("double")
@@ -190,7 +189,7 @@ def correlation_matrix(seg: DataFrame, cols: list[str] = CORRELATION_COLUMNS) ->
     stacked = F.explode(F.array(*[F.struct(F.lit(a).alias("row_col"), F.lit(b).alias("col_col"),
                                            F.least(F.greatest(F.col(f"c{i}"), F.lit(-1.0)), F.lit(1.0))
                                            .alias("corr"))
-                                  for i, (a, b) in enumerate(pairs)]))
+                                  for i, pair in enumerate(pairs) for a, b in sorted({pair, pair[::-1]})]))
     return wide.select(stacked.alias("p")).select("p.*")
 
 

@@ -94,7 +94,7 @@ def score_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sample_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
-    return marts.sample_transactions(stages.cleaned_lines(spark, data_dir))
+    return marts.sample_transactions(stages.stored_cleaned_lines(spark, data_dir))
 
 
 def customer_segment_map(spark: SparkSession, data_dir: str) -> DataFrame:

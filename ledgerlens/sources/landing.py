@@ -47,9 +47,16 @@ def _record(file_name, line_no, status, field_count=None, raw_line=None, fields=
     return rec
 
 
+class MissingColumn(ValueError):
+    """A landed file lacks a column, so its lines cannot be read at all."""
+
+
 def csv_records(file_name: str, content: bytes) -> list[dict]:
     """Records of one CSV file: a header line, then data lines (CRLF), values
-    double-quoted where they hold commas; decoded as ISO-8859-1."""
+    double-quoted where they hold commas; decoded as ISO-8859-1.
+
+    The header names the columns, in any order; one that lacks an expected
+    column is an error."""
     text = content.decode("iso-8859-1")
     physical = text.split("\r\n")
     if physical and physical[-1] == "":
@@ -63,12 +70,16 @@ def csv_records(file_name: str, content: bytes) -> list[dict]:
     if pending is not None:
         lines.append(pending)
     out = []
+    header = next(csv.reader(lines[:1]), [])
+    if lines and (missing := [c for c in SOURCE_COLUMNS if c not in header]):
+        raise MissingColumn(f"{file_name} has no column {', '.join(missing)}")
     for i, line in enumerate(lines[1:], start=1):
         fields = next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True), [])
-        if len(fields) != N_FIELDS:
+        if len(fields) != len(header):
             out.append(_record(file_name, i, "wrong_field_count", len(fields), line))
         else:
-            out.append(_record(file_name, i, "ok", N_FIELDS, None, fields, "text"))
+            ordered = [fields[header.index(c)] for c in SOURCE_COLUMNS]
+            out.append(_record(file_name, i, "ok", N_FIELDS, None, ordered, "text"))
     return out
 
 
@@ -143,6 +154,8 @@ def parse_files(batches):
                     rows.extend(xlsx_records(name, bytes(content)))
                 else:
                     rows.append(_record(name, None, "unreadable_file"))
+            except MissingColumn:
+                raise
             except Exception:
                 rows.append(_record(name, None, "unreadable_file"))
         cols = ["file_name", "line_no", "status", "field_count", "raw_line"] + \
