@@ -5,15 +5,13 @@
   and de-duplicated against *every* line seen before (the streaming
   ``dropDuplicates`` keeps the keys in the RocksDB state store, so a copy that
   lands weeks later still adds nothing).  New distinct lines are appended to
-  the cleaned table by the exactly-once file sink, partitioned by invoice
-  month and customer bucket.
-* :func:`start_rfm_updates` / :func:`start_daily_revenue_updates` -- read the
-  cleaned table as a stream; each micro-batch names the customer buckets
-  (or invoice months) it touched, and only those partitions of the summary
-  table are recomputed from the cleaned table (partition-pruned) and
-  replaced with dynamic partition overwrite.  A replayed micro-batch
-  recomputes the same partitions, so nothing is ever counted twice, and late
-  lines simply re-open the day or customer they belong to.
+  the cleaned table by the exactly-once file sink.
+* :func:`start_order_sums` -- reads the cleaned table as a stream and stores
+  each micro-batch as sums per customer, invoice and day.  No earlier line is
+  read again, however late a line lands.  A replayed micro-batch replaces its
+  own sums, so nothing is ever counted twice.
+* :func:`current_rfm_values` and :func:`current_daily_revenue` -- merge the
+  stored sums into the same tables as the batch jobs give.
 
 Checkpoint folders are given by the caller and must be on shared storage.
 """
@@ -21,26 +19,23 @@ Checkpoint folders are given by the caller and must be on shared storage.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens import schemas
 from ledgerlens.operators.cleaning import clean_transactions
 from ledgerlens.operators.marts import daily_revenue_mart
+from ledgerlens.operators.rfm import rfm_values
 
-CUSTOMER_BUCKETS = 64
-_PARTS = ["invoice_month", "cust_bucket"]
 
-
-def _partition_columns(df: DataFrame, buckets: int = CUSTOMER_BUCKETS) -> DataFrame:
-    return (df.withColumn("invoice_month", F.coalesce(F.date_format("InvoiceDate", "yyyy-MM"), F.lit("none")))
-            .withColumn("cust_bucket", F.pmod(F.xxhash64("CustomerID"), F.lit(buckets)).cast("int")))
+def read_cleaned_table(spark: SparkSession, path: str) -> DataFrame:
+    """The cleaned table written by the incremental cleaner."""
+    return spark.read.schema(schemas.TRANSACTIONS).parquet(path)
 
 
-def read_cleaned_table(spark: SparkSession, path: str) -> DataFrame:
-    """The cleaned table written by the incremental cleaner (partition
-    columns dropped)."""
-    cols = schemas.TRANSACTIONS.fieldNames()
-    return spark.read.parquet(path).select(*cols)
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+    writer = writer.option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start(path)
 
 
 def start_incremental_clean(spark: SparkSession, source_dir: str, cleaned_path: str, checkpoint: str,
@@ -51,79 +46,33 @@ def start_incremental_clean(spark: SparkSession, source_dir: str, cleaned_path:
     reader = spark.readStream.schema(schemas.INVOICE_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    raw = reader.parquet(source_dir)
-    cleaned = _partition_columns(clean_transactions(raw))
-    writer = (cleaned.writeStream.format("parquet").outputMode("append")
-              .option("checkpointLocation", checkpoint).partitionBy(*_PARTS))
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(cleaned_path)
-
-
-def _replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> None:
-    spark = df.sparkSession
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        df.write.mode("overwrite").partitionBy(*partition_cols).parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-
-
-def customer_partials(cleaned: DataFrame) -> DataFrame:
-    """Per customer: last purchase time, distinct invoices and exact spend."""
-    return (cleaned.groupBy("CustomerID", "cust_bucket")
-            .agg(F.max("InvoiceDate").alias("last_ts"), F.countDistinct("InvoiceNo").alias("Frequency"),
-                 F.sum("TotalPrice").cast("decimal(28,2)").alias("spend")))
-
-
-def rfm_from_partials(partials: DataFrame) -> DataFrame:
-    """The rfm_values table from the maintained per-customer partials: the
-    anchor (latest purchase date + 1) is taken over all customers before
-    those without spend are dropped."""
-    anchor = partials.select(F.date_add(F.max(F.to_date("last_ts")), 1)).scalar()
-    return (partials.filter(F.col("spend") > 0)
-            .select(F.col("CustomerID").cast("bigint"),
-                    F.datediff(anchor, F.to_date("last_ts")).cast("int").alias("Recency"),
-                    F.col("Frequency").cast("bigint"),
-                    F.col("spend").cast("decimal(18,2)").alias("Monetary"),
-                    F.to_date("last_ts").alias("LastPurchaseDate")))
-
-
-def start_rfm_updates(spark: SparkSession, cleaned_path: str, partials_path: str, checkpoint: str,
-                      available_now: bool = True) -> StreamingQuery:
-    """Keep per-customer partials current as cleaned lines arrive."""
-    def update(batch: DataFrame, batch_id: int) -> None:
-        buckets = [r[0] for r in batch.select("cust_bucket").distinct().collect()]
-        if not buckets:
-            return
-        current = spark.read.parquet(cleaned_path).filter(F.col("cust_bucket").isin(buckets))
-        _replace_partitions(customer_partials(current), partials_path, ["cust_bucket"])
-
-    return _start_batches(spark, cleaned_path, checkpoint, update, available_now)
-
-
-def start_daily_revenue_updates(spark: SparkSession, cleaned_path: str, daily_path: str, checkpoint: str,
-                                available_now: bool = True) -> StreamingQuery:
-    """Keep the daily revenue table current; a late line re-opens its day."""
-    def update(batch: DataFrame, batch_id: int) -> None:
-        months = [r[0] for r in batch.select("invoice_month").distinct().collect()]
-        if not months:
-            return
-        current = spark.read.parquet(cleaned_path).filter(F.col("invoice_month").isin(months))
-        daily = daily_revenue_mart(current).withColumn(
-            "invoice_month", F.coalesce(F.date_format("Date", "yyyy-MM"), F.lit("none")))
-        _replace_partitions(daily, daily_path, ["invoice_month"])
-
-    return _start_batches(spark, cleaned_path, checkpoint, update, available_now)
-
-
-def _start_batches(spark, cleaned_path, checkpoint, update, available_now) -> StreamingQuery:
-    schema = spark.read.parquet(cleaned_path).schema
-    stream = spark.readStream.schema(schema).parquet(cleaned_path)
-    writer = stream.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start()
+    cleaned = clean_transactions(reader.parquet(source_dir))
+    return _start(cleaned.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, cleaned_path)
+
+
+def order_sums(lines: DataFrame) -> DataFrame:
+    """Spend and latest time per customer, invoice and day, under the names that
+    lines have, so that what sums up lines can sum these up as well."""
+    return (lines.groupBy("CustomerID", "InvoiceNo", F.to_date("InvoiceDate").alias("day"))
+            .agg(F.max("InvoiceDate").alias("InvoiceDate"), F.sum("TotalPrice").alias("TotalPrice")))
+
+
+def start_order_sums(spark: SparkSession, cleaned_path: str, sums_path: str, checkpoint: str,
+                     available_now: bool = True) -> StreamingQuery:
+    """Store the sums of cleaned lines as they arrive."""
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (order_sums(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sums_path))
+
+    lines = spark.readStream.schema(schemas.TRANSACTIONS).parquet(cleaned_path)
+    return _start(lines.writeStream.foreachBatch(store), checkpoint, available_now)
+
+
+def current_rfm_values(spark: SparkSession, sums_path: str) -> DataFrame:
+    """The rfm_values table as of the last stored micro-batch."""
+    return rfm_values(spark.read.parquet(sums_path))
 
 
-def read_daily_revenue(spark: SparkSession, daily_path: str) -> DataFrame:
-    return spark.read.parquet(daily_path).select("Date", "Revenue", "OrderCount")
+def current_daily_revenue(spark: SparkSession, sums_path: str) -> DataFrame:
+    """Revenue and orders per day as of the last stored micro-batch."""
+    return daily_revenue_mart(spark.read.parquet(sums_path))

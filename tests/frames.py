@@ -17,7 +17,7 @@ def _norm(v, digits: int):
             return None
         return round(v, digits)
     if isinstance(v, Decimal):
-        return round(float(v), digits)
+        return v
     if isinstance(v, pd.Timestamp):
         return v.to_pydatetime().replace(tzinfo=None)
     if isinstance(v, dt.datetime):
@@ -35,8 +35,8 @@ def normalized_rows(rows, digits: int = 6) -> list[tuple]:
 
 
 def diff_rows(got, expected, digits: int = 6, limit: int = 10) -> list[str]:
-    """Differences between two row collections, ignoring order; floats are
-    compared after rounding to ``digits`` places (relative for big values)."""
+    """Differences between two row collections, ignoring order; decimals must be
+    equal, floats are compared after rounding to ``digits`` places (relative for big values)."""
     g, e = normalized_rows(got, digits), normalized_rows(expected, digits)
     problems = []
     if len(g) != len(e):
@@ -52,6 +52,8 @@ def diff_rows(got, expected, digits: int = 6, limit: int = 10) -> list[str]:
 def _close(x, y, digits: int) -> bool:
     if x is None or y is None:
         return x is None and y is None
+    if isinstance(x, Decimal) != isinstance(y, Decimal):
+        x, y = float(x), float(y)
     if isinstance(x, float) and isinstance(y, float):
         return math.isclose(x, y, rel_tol=10 ** -(digits + 1) * 10, abs_tol=10 ** -digits)
     return x == y
