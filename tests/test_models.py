@@ -58,6 +58,6 @@ def test_kmeans_assignments_are_nearest_centre(spark, small):
     pts = pdf[["z_Recency", "z_Frequency", "z_Monetary"]].to_numpy()
     centres = np.array([pts[pdf["KMeans_Cluster"] == c].mean(0) for c in sorted(pdf["KMeans_Cluster"].unique())])
     nearest = np.argmin(((pts[:, None, :] - centres[None, :, :]) ** 2).sum(-1), axis=1)
-    assert (nearest == pdf["KMeans_Cluster"].to_numpy()).mean() > 0.99
+    assert (nearest == pdf["KMeans_Cluster"].to_numpy()).all()
     sil = clustering.silhouette_sweep(spark, small).toPandas()
     assert sil["chosen"].sum() == 1 and sil.loc[sil["chosen"], "silhouette"].iloc[0] == sil["silhouette"].max()
