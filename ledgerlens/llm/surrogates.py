@@ -40,14 +40,16 @@ PATTERNS = {
     "email": r"[\p{L}\p{N}][\p{L}\p{N}._%+-]*@[\p{L}\p{N}-]+(?:\.[\p{L}\p{N}-]+)+",
     "secret": r"(?<![\p{L}\p{N}])[0-9a-fA-F]{32,64}(?![\p{L}\p{N}])",
     "address": r"(?<![\p{N}.])(?:\d{1,3}\.){3}\d{1,3}(?![\p{N}]|\.\d)",
-    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}"
+    # After a country code digits stand in groups of any size, the last one of two or more.
+    "phone": r"(?:\+\d{1,3}[ .-]?(?:\(\d{1,4}\))?(?:[ .-]?\d){6,25}(?<=\d\d)"
+             r"|\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,5}(?:[ .-]?\d{2,5}){1,4}"
              r"|\(\d{3}\) ?\d{3}[ .-]\d{4}|(?<!\d)\d{3}[.-]\d{3}[.-]\d{4})(?!\d)",
     "number": r"(?<!\d)(?:\d{4}[ -]?){3}\d{1,7}(?!\d)|(?<!\d)\d{3}-\d{2}-\d{4}(?!\d)",
     "name": NAME,
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 # What a text with any entity has; cheaper to look for than the entities.
-HINT = rf"@|\d{{3}}|\d\.\d+\.\d|[0-9a-fA-F]{{32}}|(?:{_ALL_TITLES})\.? \p{{Lu}}"
+HINT = rf"@|\+\d|\d{{3}}|\d\.\d+\.\d|[0-9a-fA-F]{{32}}|(?:{_ALL_TITLES})\.? \p{{Lu}}"
 
 
 def _kind(value: Column) -> Column:
