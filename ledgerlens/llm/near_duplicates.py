@@ -291,47 +291,68 @@ def connected(pairs: DataFrame) -> DataFrame:
             return groups
 
 
-def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """For each document: doc_id, class_id, group_id, n_links.
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The documents, stored, each row with a number of its own in ``_row``."""
+    return materialize(docs.withColumn("_row", F.monotonically_increasing_id()), "near-rows")
 
-    Documents of a class have the same five-grams.  n_links counts the other
-    documents that reach the threshold, copies included; a group is what links
-    connect, named by its smallest class.  A class is named by its smallest
-    doc_id.  Texts without words are linked to nothing: their class and group
-    is their own doc_id.  Repeated rows stay; null doc_ids are left out.
-    """
+
+def _row_groups(rows: DataFrame, threshold: float) -> DataFrame:
+    """For each numbered row: _row, doc_id, class_id, group_id, n_links, and
+    group_row, the number of a row that stands for its group."""
     def sign(batch):
         found = [shingles(t) for t in texts_of(batch)]
-        return {"doc_id": batch.column("doc_id"),
+        return {"_row": batch.column("_row"), "doc_id": batch.column("doc_id"),
                 "content": [int(np.bitwise_xor.reduce(s).view(np.int64)) if len(s) else None for s in found],
                 "total": [int(s.sum(dtype=np.uint64).view(np.int64)) if len(s) else None for s in found],
                 "size": [len(s) for s in found],
                 "values": [signature(s).tobytes() if len(s) else None for s in found]}
 
-    texts = docs.select("doc_id", "text").where("doc_id is not null")
-    signed = materialize(map_batches(texts, sign, "doc_id long, content long, total long, size long, values binary"),
-                         "near-signatures")
+    signed = materialize(map_batches(
+        rows.select("_row", "doc_id", "text"), sign,
+        "_row long, doc_id long, content long, total long, size long, values binary"), "near-signatures")
     classes = materialize(
         signed.where("content is not null").groupBy("content", "total")
-        .agg(F.min("doc_id").alias("id"), F.count("*").alias("copies"), F.first("size").alias("size"),
-             F.first("values").alias("values")), "near-classes")
+        .agg(F.min("_row").alias("id"), F.min("doc_id").alias("class_doc"), F.count("*").alias("copies"),
+             F.first("size").alias("size"), F.first("values").alias("values")), "near-classes")
     links = materialize(similar_classes(
-        classes, texts.withColumnRenamed("doc_id", "id"), threshold), "near-links")
+        classes.drop("class_doc"), rows.select(F.col("_row").alias("id"), "text"), threshold), "near-links")
     linked = links.groupBy("id").agg(F.sum("linked").alias("linked"))
     groups = connected(links.where("id <> to").select(F.col("id").alias("a"), F.col("to").alias("b")))
+    # Rows without a doc_id leave a class or group without a name: a hash is its name then.
+    named = (groups.join(classes.select("id", "class_doc"), "id").groupBy("group")
+             .agg(F.min("class_doc").alias("group_doc")))
     described = (classes.join(linked, "id", "left").join(groups, "id", "left")
-                 .select("content", "total", F.col("id").alias("class_id"),
-                         F.coalesce("group", "id").alias("group_id"),
+                 .withColumn("group", F.coalesce("group", "id")).join(named, "group", "left")
+                 .select("content", "total", F.col("group").alias("group_row"),
+                         F.coalesce("class_doc", F.xxhash64("id")).alias("class_id"),
+                         F.coalesce("group_doc", "class_doc", F.xxhash64("group")).alias("group_id"),
                          (F.col("copies") - 1 + F.coalesce("linked", F.lit(0))).alias("n_links")))
-    return signed.select("doc_id", "content", "total").join(described, ["content", "total"], "left").select(
-        "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"),
-        F.coalesce("group_id", "doc_id").alias("group_id"), F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    own = F.coalesce("doc_id", F.xxhash64("_row"))
+    return signed.select("_row", "doc_id", "content", "total").join(described, ["content", "total"], "left").select(
+        "_row", "doc_id", F.coalesce("class_id", own).alias("class_id"), F.coalesce("group_id", own).alias("group_id"),
+        F.coalesce("n_links", F.lit(0)).alias("n_links"), F.coalesce("group_row", "_row").alias("group_row"))
+
+
+def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
+    """For each document: doc_id, class_id, group_id, n_links.
+
+    Documents of a class have the same five-grams.  n_links counts the other
+    documents that reach the threshold, copies included; a group is what links
+    connect.  Both are named by their smallest doc_id, or by a hash where all
+    doc_ids are null.  Texts without words are linked to nothing: each is a
+    class and group of its own.  Every row counts as a document, also with a
+    repeated or null doc_id.
+    """
+    return _row_groups(_numbered(docs.select("doc_id", "text")), threshold).select(
+        "doc_id", "class_id", "group_id", "n_links")
 
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
-    """One document of each group: the one with the smallest doc_id."""
-    first = duplicate_groups(docs, threshold).groupBy("group_id").agg(F.min("doc_id").alias("doc_id"))
-    return docs.join(first.select("doc_id"), "doc_id", "left_semi")
+    """One row of each group: one with the smallest doc_id, or a null one if there is no other."""
+    rows = _numbered(docs)
+    first = _row_groups(rows, threshold).groupBy("group_row").agg(
+        F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

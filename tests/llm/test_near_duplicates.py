@@ -52,3 +52,14 @@ def test_one_of_each_group_stays(spark):
     kept = near.without_near_duplicates(docs)
     assert sorted(r.doc_id for r in kept.collect()) == [1, 2, 4, 5] and kept.columns == docs.columns
     assert near.without_near_duplicates(docs.limit(0)).count() == 0
+
+
+def test_repeated_and_missing_ids(spark):
+    text, other = "one two three four five six seven", "quite another text of more than five words"
+    rows = [(1, text), (1, text), (None, text), (None, other), (None, other), (1, "a third text"), (None, None), (None, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [(r.doc_id, r.text) for r in near.without_near_duplicates(docs).collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (None, other), (1, "a third text"), (None, None), (None, "")], key=str)
+    groups = near.duplicate_groups(docs).collect()
+    assert sorted(r.n_links for r in groups) == [0, 0, 0, 1, 1, 2, 2, 2]
+    assert all(r.class_id is not None and r.group_id is not None for r in groups)
