@@ -34,7 +34,19 @@ NAMED_ASIDE = frozenset(
     "ad ads adv advert advertisement advertising sponsor sponsored promo banner menu nav navbar navigation "
     "sidebar footer header masthead breadcrumb breadcrumbs cookie cookies consent gdpr notice alert popup modal "
     "comment comments reply replies disqus respond share sharing social related recommended newsletter "
-    "subscribe signup login search toolbar widget pagination pager complementary contentinfo".split())
+    "subscribe signup login search toolbar pagination pager complementary contentinfo".split())
+# Those that hold also for an article element inside: adverts, notices and comments.
+FIRM_NAMES = frozenset(
+    "ad ads adv advert advertisement advertising sponsor sponsored cookie cookies consent gdpr popup modal "
+    "comment comments reply replies disqus respond".split())
+# Those that hold other articles' teasers.
+TEASER_NAMES = frozenset("related recommended".split())
+FIRM_ELEMENTS = frozenset("nav footer aside menu button".split())
+# Names of a page's layout or of an article's parts: "has-sidebar", "entry-header".
+_layout = re.compile(r"(?:has|with|no|without)-[a-z-]*|(?:entry|post|article|page|content|section)-+header[a-z_-]*"
+                     r"|(?:content-sidebar|sidebar-content)[a-z_-]*")
+# How firmly text is marked as not the article's.
+LAYOUT, TEASER, FIRM = 1, 2, 3
 
 # A comment, a declaration, or a tag with its attributes; quotes count after "="
 # only, and what is never closed runs to the end of the page.
@@ -53,9 +65,37 @@ class Block(NamedTuple):
     in_aside: bool
 
 
-def _names_aside(attributes: str) -> bool:
-    return any(word in NAMED_ASIDE for value in _naming.findall(attributes)
-               for word in re.split(r"[^a-z]+", re.sub(r"(?<=[a-z])(?=[A-Z])", " ", value).lower()))
+def _named_mark(attributes: str) -> int | None:
+    """How firmly class, id and role name something else than the article.
+
+    0 stands for names of the article's own parts, None for none of either.
+    """
+    mark = None
+    for value in _naming.findall(attributes):
+        for name in re.sub(r"(?<=[a-z])(?=[A-Z])", "-", value.strip("\"'")).lower().split():
+            if _layout.fullmatch(name):
+                mark = mark or 0
+                continue
+            words = NAMED_ASIDE.intersection(re.split(r"[^a-z]+", name))
+            if words:
+                mark = max(mark or 0, FIRM if words & FIRM_NAMES else TEASER if words & TEASER_NAMES else LAYOUT)
+    return mark
+
+
+def _inside(name: str, attributes: str, in_main: bool, mark: int) -> tuple[bool, int]:
+    """Whether the content of an element is in the article, and its mark."""
+    if attributes and _hidden.search(attributes):
+        return in_main or name in MAIN, FIRM
+    if name in MAIN:
+        # An article has its own say in a part that only the layout names; among
+        # teasers its words and links decide.
+        if mark == LAYOUT or mark == TEASER and not in_main:
+            return mark == LAYOUT, 0
+        return True, mark
+    named = _named_mark(attributes) if attributes and name not in ("body", "html") else None
+    if name in ASIDE and not (name == "header" and (in_main or named == 0)):
+        mark = max(mark, FIRM if name in FIRM_ELEMENTS else LAYOUT)
+    return in_main, max(mark, named or 0)
 
 
 def text_blocks(page: str) -> list[Block]:
@@ -63,12 +103,12 @@ def text_blocks(page: str) -> list[Block]:
     blocks: list[Block] = []
     parts: list[str] = []
     linked = links = 0
-    stack: list[tuple[str, bool, bool]] = [("", False, False)]  # element, in main, in aside
+    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # element, in main, mark
 
     def close_block():
         nonlocal parts, linked
         if parts and (text := " ".join("".join(parts).split())):
-            blocks.append(Block(text, text.count(" ") + 1, linked, *stack[-1][1:]))
+            blocks.append(Block(text, text.count(" ") + 1, linked, stack[-1][1], stack[-1][2] > 0))
         parts, linked = [], 0
 
     def add(raw: str):
@@ -110,11 +150,7 @@ def text_blocks(page: str) -> list[Block]:
                 del stack[at:]
         else:
             links = 0
-            _, in_main, in_aside = stack[-1]
-            aside = (name in ASIDE and not (name == "header" and in_main)
-                     or bool(attributes) and (_names_aside(attributes) and name not in ("body", "html", *MAIN)
-                                              or _hidden.search(attributes) is not None))
-            stack.append((name, in_main or name in MAIN, in_aside or aside))
+            stack.append((name, *_inside(name, attributes, *stack[-1][1:])))
     close_block()
     return blocks
 
@@ -142,6 +178,8 @@ LABELLED_BLOCKS = np.array([
     (0, 0, 60, 0.0, 8, 0.0, 75, 0.0, 1), (0, 0, 120, 0.05, 60, 0.0, 40, 0.0, 1), (0, 0, 25, 0.0, 90, 0.0, 50, 0.0, 1),
     (0, 0, 6, 0.0, 80, 0.0, 70, 0.0, 1), (0, 0, 300, 0.0, 2, 1.0, 3, 1.0, 1), (0, 0, 8, 0.0, 3, 1.0, 90, 0.0, 1),
     (0, 0, 45, 0.1, 70, 0.0, 6, 0.0, 1), (0, 0, 18, 0.0, 60, 0.0, 3, 1.0, 1), (0, 0, 22, 0.0, 0, 0.0, 0, 0.0, 1),
+    # Titles above long texts.
+    (0, 0, 2, 0.0, 0, 0.0, 60, 0.0, 1), (0, 0, 4, 0.0, 2, 1.0, 80, 0.0, 1), (0, 0, 7, 0.0, 1, 1.0, 45, 0.1, 1),
     (0, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 0, 3, 1.0, 2, 1.0, 60, 0.0, 0), (0, 0, 4, 0.0, 3, 1.0, 2, 1.0, 0),
     (0, 0, 30, 0.9, 50, 0.0, 4, 1.0, 0), (0, 0, 5, 0.6, 70, 0.0, 2, 1.0, 0), (0, 0, 7, 0.0, 4, 1.0, 0, 0.0, 0),
     (0, 0, 50, 0.8, 3, 1.0, 4, 1.0, 0), (0, 0, 3, 0.0, 4, 0.0, 2, 0.5, 0), (0, 0, 2, 1.0, 90, 0.0, 80, 0.0, 0),

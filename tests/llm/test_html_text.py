@@ -24,6 +24,25 @@ def test_pages_without_an_article_element_go_by_words_and_links():
     assert main_text(page) == "\n".join([words.strip()] * 2)
 
 
+def test_layout_names_do_not_hide_the_article():
+    words = ("word " * 60).strip()
+    article = f"<article><header class='entry-header'><h1>A title</h1></header><p>{words}</p><p>Short.</p></article>"
+    for around in ("has-sidebar", "elementor-widget", "widget-container", "site no-sidebar", "sidebar-left", "social", "header"):
+        assert main_text(f"<div class='{around}'>{article}</div>") == f"A title\n{words}\nShort.", around
+    for around in ("has-sidebar", "elementor-widget"):
+        assert main_text(f"<div class='{around}'><p>{words}</p></div>") == words
+    assert main_text(f"<header class='entry-header'><h1>A title</h1></header><div><p>{words}</p></div>") == f"A title\n{words}"
+    assert main_text(f"<form id='page'><main><p>{words}</p></main></form>") == words
+
+
+def test_other_articles_and_comments_stay_out():
+    words = ("word " * 60).strip()
+    page = (f"<article><p>{words}</p></article><div class='related'><article><a href='/b'>Another title</a></article></div>"
+            f"<div id='comments'><article><p>{words} says a reader</p></article></div>"
+            f"<div hidden><article><p>{words} hidden</p></article></div><div class='sidebar'><p>{words} aside</p></div>")
+    assert main_text(page) == words
+
+
 def test_broken_markup():
     assert main_text(None) == main_text("") == main_text("<p") == ""
     assert main_text("<article><p>open <b>text</article></div></p>") == "open text"
