@@ -35,8 +35,8 @@ def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document goes in training sequences of 4,096 tokens."""
-    return packing.pack_documents(docs, tokenizer_file("word_bpe_49k.json"))
+    """Training sequences of at most 4,096 tokens, with the documents in each."""
+    return packing.pack_training_sequences(docs, tokenizer_file("word_bpe_49k.json"))
 
 
 STAGES = [

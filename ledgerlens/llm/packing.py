@@ -224,10 +224,22 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:
-    """Token ids of each sequence: sequence_id, length, ids, from packed pieces."""
-    parts = F.transform(F.array_sort(F.collect_list(F.struct("offset", "ids"))), lambda p: F.hex(p["ids"]))
-    return packed.groupBy("sequence_id").agg(
-        F.sum("length").alias("length"), F.unhex(F.array_join(parts, "")).alias("ids"))
+    """Token ids and pieces of each sequence: sequence_id, length, ids, pieces."""
+    places = ["offset", "doc_id", "piece", "start", "length"]
+    parts = F.array_sort(F.collect_list(F.struct(*places, "ids")))
+    return packed.groupBy("sequence_id").agg(F.sum("length").alias("length"), parts.alias("parts")).select(
+        "sequence_id", "length",
+        F.unhex(F.array_join(F.transform("parts", lambda p: F.hex(p["ids"])), "")).alias("ids"),
+        F.transform("parts", lambda p: F.struct(*[p[c].alias(c) for c in places])).alias("pieces"))
+
+
+def pack_training_sequences(docs: DataFrame, tokenizer: bytes, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:
+    """The documents' token ids in sequences: sequence_id, length, ids, pieces.
+
+    ``ids`` are little-endian unsigned 32-bit; ``pieces`` lists in order which part
+    of which document stands where: offset, doc_id, piece, start, length.
+    """
+    return packed_sequences(pack(token_pieces(docs, tokenizer, end_id, capacity), capacity))
 
 
 def pack_documents(docs: DataFrame, tokenizer: bytes, end_id: int = 1, capacity: int = CAPACITY) -> DataFrame:

@@ -72,3 +72,20 @@ def test_sequences_are_joined_in_order_and_empty_tables_pass(spark):
     for r in packed.collect():
         assert bytes(whole[r.sequence_id].ids)[4 * r.offset:4 * (r.offset + r.length)] == bytes(r.ids)
     assert packing.pack(pieces.limit(0), 64).count() == 0
+
+
+def test_the_last_stage_of_the_pipeline_holds_the_training_sequences(spark):
+    import corpus_pipeline
+    from tokenizers import Tokenizer
+    library = Tokenizer.from_str(tokenizer_file("word_bpe_49k.json").decode())
+    texts = {1: "some words", 2: "long text " * 5000, 3: None}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = {i: {} for i in texts}
+    for r in dict(corpus_pipeline.STAGES)["packing"](spark, docs, "").collect():
+        ids = np.frombuffer(bytes(r.ids), "<u4")
+        assert len(ids) == r.length <= 4096
+        for p in r.pieces:
+            found[p.doc_id][p.start] = ids[p.offset:p.offset + p.length].tolist()
+    for i, text in texts.items():
+        assert sum((found[i][at] for at in sorted(found[i])), []) == library.encode(
+            text or "", add_special_tokens=False).ids + [1]
