@@ -66,7 +66,7 @@ class WordWeights(dict):
         return weight
 
 
-def _counts(texts: list[np.ndarray], slots: np.ndarray) -> np.ndarray:
+def slot_counts(texts: list[np.ndarray], slots: np.ndarray) -> np.ndarray:
     """Rows of feature counts for the chosen slots."""
     column = np.full(SLOTS, -1, np.int32)
     column[slots] = np.arange(len(slots))
@@ -77,7 +77,7 @@ def _counts(texts: list[np.ndarray], slots: np.ndarray) -> np.ndarray:
     return out
 
 
-def _telling_slots(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n: int) -> np.ndarray:
+def telling_slots(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n: int) -> np.ndarray:
     """The features that toxic texts have most significantly more often."""
     share = lambda texts: np.bincount(
         np.concatenate([np.unique(t) for t in texts] or [[]]).astype(int), minlength=SLOTS) / max(1, len(texts))
@@ -97,10 +97,10 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
     """
     prior = min(max(prior, 1e-4), 0.5)
     start = float(np.log(prior / (1 - prior)))
-    slots = _telling_slots(toxic, unlabelled, FEATURES)
+    slots = telling_slots(toxic, unlabelled, FEATURES)
     if not len(slots):
         return ToxicityModel(slots, np.zeros(0), start)
-    positive, mixed = _counts(toxic, slots), _counts(unlabelled, slots)
+    positive, mixed = slot_counts(toxic, slots), slot_counts(unlabelled, slots)
     theta = np.append(np.zeros(len(slots)), start).astype(np.float32)
     mean, square = np.zeros_like(theta), np.zeros_like(theta)
     sigmoid = lambda z: 1 / (1 + np.exp(-np.clip(z, -30, 30)))
