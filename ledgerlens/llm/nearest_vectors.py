@@ -4,12 +4,15 @@ Vectors are projected to a few dimensions at random, shifted, and ordered along
 a Hilbert curve, which keeps near points near each other; several such curves
 make up for the places where one tears neighbours apart.  Spark sorts the
 curves by range and cuts them into windows of equal size.  A vector is compared
-exactly with all of its own and the two neighbouring windows, and the best of
-all curves are merged.
+exactly with all of its own and the neighbouring windows, and the best of all
+curves are merged.  Windows grow with the table: vectors without any clusters
+need the same share of each curve, however many there are.
 """
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -21,7 +24,12 @@ from ledgerlens.llm.common import map_batches, read_table, shuffle_partitions
 from ledgerlens.session import materialize
 
 CURVES = 16
-WINDOW = 512
+# Vectors in a window: at least and at most.
+WINDOW, LARGEST_WINDOW = 512, 8192
+# A vector is compared with at least this share of a curve on either side.  For
+# 25,000 to 300,000 normally distributed vectors of 64 dimensions, that finds
+# about 95% of the ten nearest.
+SHARE = 1 / 40
 DIMENSIONS, BITS = 6, 10
 
 
@@ -67,6 +75,12 @@ def _curve_keys(vectors: np.ndarray, centre: np.ndarray, spread: float) -> np.nd
     return np.stack(keys, axis=1)
 
 
+def window_size(rows: int) -> tuple[int, int]:
+    """Vectors in a window, and neighbouring windows on either side to compare."""
+    size = min(max(WINDOW, math.ceil(rows * SHARE)), LARGEST_WINDOW)
+    return size, max(1, math.ceil(rows * SHARE / size))
+
+
 def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame:
     """The ``k`` nearest other vectors found for each query.
 
@@ -115,12 +129,13 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame:
     placed = materialize(
         on_curves.repartitionByRange(shuffle_partitions(spark), "curve", "key", "vec_id")
         .sortWithinPartitions("curve", "key", "vec_id").mapInArrow(number, f"{fields}, part long, row long"), "curves")
+    size, reach = window_size(placed.count() // CURVES)
     sizes = placed.groupBy("part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    window = F.floor((F.coalesce("before", F.lit(0)) + F.col("row")) / WINDOW)
+    window = F.floor((F.coalesce("before", F.lit(0)) + F.col("row")) / size)
     windows = placed.join(sizes.select("part", before.alias("before")), "part").withColumn("window", window)
     seekers = windows.where("searching").withColumn("window", F.explode(
-        F.array(F.col("window") - 1, F.col("window"), F.col("window") + 1))).withColumn("seeks", F.lit(True))
+        F.sequence(F.col("window") - reach, F.col("window") + reach))).withColumn("seeks", F.lit(True))
     together = windows.withColumn("seeks", F.lit(False)).unionByName(seekers).select("window", "vec_id", "embedding", "seeks")
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
@@ -132,7 +147,9 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame:
             others, points = ids[~seeks], data[~seeks]
             for query, vector in zip(ids[seeks], data[seeks]):
                 distance = np.sqrt(((points - vector) ** 2).sum(axis=1))
-                best = np.lexsort((others, distance))[:(k + 1) * 2]
+                wanted = min((k + 1) * 2, len(distance))
+                near = np.flatnonzero(distance <= np.partition(distance, wanted - 1)[wanted - 1])
+                best = near[np.lexsort((others[near], distance[near]))[:wanted]]
                 found.append(pd.DataFrame({"leader": query, "vec_id": others[best], "score": distance[best]}))
         return pd.concat(found) if found else pd.DataFrame({"leader": [], "vec_id": [], "score": []})
 

@@ -29,6 +29,29 @@ def test_recall_against_brute_force(spark, data_root):
     assert len(found) == (ids % 100 == 0).sum() and hits / (10 * len(found)) >= 0.9
 
 
+def test_recall_stays_high_in_a_large_table(spark, tmp_path):
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    data = np.random.default_rng(3).normal(size=(100_000, 64)).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": np.arange(len(data)), "embedding": list(data)}), tmp_path / "embeddings.parquet")
+    vectors = spark.read.parquet(str(tmp_path / "embeddings.parquet"))
+    found = {}
+    for r in near.nearest(vectors, F.col("vec_id") % 1000 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    hits = 0
+    for query, got in found.items():
+        distance = ((data - data[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits += len(got & set(np.argpartition(distance, 10)[:10].tolist()))
+    assert len(found) == 100 and hits / 1000 >= 0.9, hits
+
+
+def test_windows_reach_the_same_share_of_any_table():
+    for rows in (0, 1, 2_000, 100_000, 10**6, 10**9):
+        size, reach = near.window_size(rows)
+        assert size * reach >= rows * near.SHARE and near.WINDOW <= size <= near.LARGEST_WINDOW and reach >= 1
+
+
 def test_copies_ties_and_unusable_vectors(spark):
     rows = [(i, [1.0, 2.0]) for i in range(300)] + [(300, [1.0, 3.0]), (400, None), (500, [0.0, 0.0]),
                                                    (600, [None, 1.0]), (700, [float("nan"), 1.0])]
