@@ -4,7 +4,9 @@ Detected entities get replacements that depend on a secret key: of the same
 type, format, script and, for names, gender.  The same entity gets the same
 surrogate in every document, however it is punctuated, and a corpus-wide check
 keeps different entities apart: a surrogate that another entity has, or that is
-itself an entity of the corpus, is drawn again.
+itself an entity of the corpus, is drawn again.  First names and surnames get
+surrogates of their own, so "Mr John Smith", "Mr Smith" and, in a text that has
+one of them, a later "John Smith" or "Smith" stay the same person.
 """
 
 from __future__ import annotations
@@ -32,6 +34,8 @@ SYLLABLES = "ba de fi go ka le mi no pa re si to va we zi lo".split()
 LATIN, CYRILLIC = "abdefgiklmnoprstvwz", "абдефгиклмнопрствуз"
 # Draws after which numbers may get longer, as a short format can run out of them.
 SAME_LENGTH_DRAWS = 8
+# Draws after which first names get further syllables.
+LISTED_NAME_DRAWS = 4
 
 _ALL_TITLES = "|".join(t for names in TITLES.values() for t in names)
 NAME = rf"(?<![\p{{L}}\p{{N}}])(?:{_ALL_TITLES})\.? \p{{Lu}}\p{{L}}+(?: \p{{Lu}}\p{{L}}+)?"
@@ -62,10 +66,15 @@ def _kind(value: Column) -> Column:
 def _canonical(kind: Column, value: Column) -> Column:
     """What all spellings of an entity share."""
     return (F.when(kind.isin("phone", "number"), F.regexp_replace(value, r"\D", ""))
-            .when(kind == "name", F.lower(F.regexp_replace(value, r"^\S+ ", "")))
+            .when(kind == "name", F.lower(F.regexp_extract(value, r"(\S+)$", 1)))
             .otherwise(F.lower(value)))
 
 
+def _first_name(value: Column) -> Column:
+    """The first name in a titled name, empty where it has none."""
+    return F.regexp_extract(value, r"^\S+ (\S+) \S+$", 1)
+
+
 def _gender(value: Column) -> Column:
     title = F.regexp_extract(value, r"^([^ .]+)", 1)
     return F.when(title.isin(*TITLES["male"]), "male").when(title.isin(*TITLES["female"]), "female").otherwise("any")
@@ -85,7 +94,8 @@ def _drawn(key: str, attempt: int) -> Column:
     for gender, names in FIRST_NAMES.items():
         first = F.when(F.col("gender") == gender,
                        F.element_at(F.array(*map(F.lit, names)), digit(1) % len(names) + 1)).otherwise(first)
-    whole = F.when(F.instr("entity", " ") > 0, F.concat_ws(" ", first, made)).otherwise(made)
+    further = [syllable(i) for i in range(5, min(5 + max(0, attempt - LISTED_NAME_DRAWS), 60))]
+    whole = F.when(F.col("kind") == "first name", F.concat(first, *further)).otherwise(made)
     cyrillic = F.translate(whole, LATIN + LATIN.upper() + "hujcyxHUJCYX",
                            CYRILLIC + CYRILLIC.upper() + "хужцыкХУЖЦЫК")
     letters = F.translate(F.substring(draw, 1, 12), "0123456789", "ghjkmnprst")
@@ -131,10 +141,19 @@ def _in_format(kind: Column, value: Column, surrogate: Column) -> Column:
     return (F.when(kind.isin("phone", "number"),
                    F.concat(F.array_join(F.transform(F.split(value, ""), next_digit), ""),
                             surrogate.substr(F.length(F.regexp_replace(value, r"\D", "")) + 1, F.lit(40))))
-            .when(kind == "name", F.concat(F.regexp_extract(value, r"^(\S+ )", 1), surrogate))
             .when(upper, F.upper(surrogate)).otherwise(surrogate))
 
 
+def _with_repeats(piece: Column, words: Column) -> Column:
+    """Text between entities, with new names for the capitalised ``words`` in it."""
+    def renamed(token: Column) -> Column:
+        known = F.get(F.filter(words, lambda w: w["word"] == F.lower(token)), F.lit(0))
+        return F.when(F.lower(token) != token, F.coalesce(known["new"], token)).otherwise(token)
+
+    tokens = F.regexp_extract_all(piece, F.lit(r"[\p{L}\p{M}\p{N}]+|[^\p{L}\p{M}\p{N}]+"), F.lit(0))
+    return F.when(F.size(words) > 0, F.array_join(F.transform(tokens, renamed), "")).otherwise(piece)
+
+
 def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     """Documents with every detected entity in ``text`` replaced.
 
@@ -148,18 +167,33 @@ def pseudonymise(docs: DataFrame, key: str) -> DataFrame:
     found = materialize(hinted.where(F.size("_values") > 0).withColumn("_at", F.monotonically_increasing_id()), "found")
     mentions = found.select("_at", F.explode(F.array_distinct("_values")).alias("value"))
     kind = _kind(F.col("value"))
+    # Values without a first name stand for themselves there, so none makes a hot group.
+    first = F.when((F.col("kind") == "name") & (_first_name(F.col("value")) != ""), F.lower(_first_name(F.col("value"))))
     values = materialize(mentions.select("value").distinct().withColumn("kind", kind)
-                         .withColumn("entity", _canonical(F.col("kind"), F.col("value"))), "values")
-    genders = F.when(F.col("kind") == "name", _gender(F.col("value"))).otherwise("any")
+                         .withColumn("entity", _canonical(F.col("kind"), F.col("value")))
+                         .withColumn("first", F.coalesce(first, "value")), "values")
+    first_names = values.where(F.col("first") != F.col("value")).select(
+        F.lit("first name").alias("kind"), F.col("first").alias("entity"), _gender(F.col("value")).alias("gender"))
     surrogates = distinct_surrogates(
-        values.groupBy("kind", "entity").agg(F.max(genders).alias("gender")), key)
-    replaced = values.join(surrogates, ["kind", "entity"]).select(
-        "value", _in_format(F.col("kind"), F.col("value"), F.col("surrogate")).alias("new"))
+        values.select("kind", "entity", F.lit("any").alias("gender")).union(first_names)
+        .groupBy("kind", "entity").agg(F.max("gender").alias("gender")), key)
+    new_first = surrogates.where("kind = 'first name'").select(
+        F.col("entity").alias("first"), F.col("surrogate").alias("new_first"))
+    word = lambda order, old, new: F.struct(F.col(old).alias("word"), F.lit(order).alias("order"), F.col(new).alias("new"))
+    replaced = values.join(surrogates, ["kind", "entity"]).join(new_first, "first", "left").select(
+        "value",
+        F.when(F.col("kind") == "name", F.concat_ws(" ", F.regexp_extract("value", r"^(\S+)", 1), "new_first", "surrogate"))
+        .otherwise(_in_format(F.col("kind"), F.col("value"), F.col("surrogate"))).alias("new"),
+        F.when(F.col("kind") != "name", F.array().cast("array<struct<word:string,order:int,new:string>>"))
+        .when(F.col("new_first").isNull(), F.array(word(0, "entity", "surrogate")))
+        .otherwise(F.array(word(0, "entity", "surrogate"), word(1, "first", "new_first"))).alias("words"))
     by_row = (mentions.join(replaced, "value").groupBy("_at")
-              .agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("_new")))
+              .agg(F.map_from_entries(F.collect_list(F.struct("value", "new"))).alias("_new"),
+                   F.array_sort(F.array_distinct(F.flatten(F.collect_list("words")))).alias("_words")))
     pieces = F.split("_row.text", ENTITY, -1)
-    rebuilt = F.concat(pieces[0], F.array_join(F.transform(
-        "_values", lambda v, i: F.concat(F.element_at("_new", v), F.get(pieces, i + 1))), ""))
+    between = lambda i: _with_repeats(F.get(pieces, i), F.col("_words"))
+    rebuilt = F.concat(between(F.lit(0)), F.array_join(F.transform(
+        "_values", lambda v, i: F.concat(F.element_at("_new", v), between(i + 1))), ""))
     private = found.join(by_row, "_at").withColumn("_text", rebuilt).select(
         *[F.col("_text").alias(c) if c == "text" else F.col(f"_row.`{c}`").alias(c) for c in columns])
     has_none = text.isNull() | ~text.rlike(HINT) | ~text.rlike(ENTITY)
