@@ -1,17 +1,10 @@
 """Global order statistics without moving every row into one task.
 
 A plain ``Window.orderBy`` puts the whole table in a single partition.  Here
-the ordering is split into ranges instead:
-
-1. a bounded random sample of the ordering key picks range boundaries on the
-   driver (some tens of rows a range travel there);
-2. each row gets its range id by comparing its key with the boundaries
-   (a literal array, so the id is deterministic and a lost task recomputes
-   the same value);
-3. one aggregation counts the weight per range (one small row per range);
-4. a window partitioned by range, ordered by the key, gives the running
-   weight inside each range, to which the literal offset of the range is
-   added.
+Spark partitions the rows by range of the ordering key.  A window over each
+partition gives the running weight inside it, which is stored together with
+the partition's number, and the total weight of all earlier partitions is added
+from a table with one row a partition.
 
 Because the key must be a total order (ties broken by a unique column), a
 heavy value such as Frequency = 1 for a third of all customers is spread
@@ -21,7 +14,6 @@ over as many ranges as its size demands.
 from __future__ import annotations
 
 import math
-from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
@@ -30,89 +22,47 @@ from ledgerlens.session import materialize
 # Rows per range: each range is sorted by one task, so this bounds a task's
 # sort at roughly this many rows.
 ROWS_PER_RANGE = 2_000_000
-# Sample rows collected to choose boundaries, per range.
-SAMPLE_PER_RANGE = 40
-
-
-def _literal(value, dtype: str) -> Column:
-    if isinstance(value, Decimal):
-        return F.lit(str(value)).cast(dtype)
-    return F.lit(value).cast(dtype)
-
-
-def _range_id(df: DataFrame, key_cols: list[str], n_rows: int, rows_per_range: int,
-              seed: int) -> tuple[DataFrame, int]:
-    """Attach ``_range`` (0-based) to each row; returns the frame and range count."""
-    n_ranges = max(1, math.ceil(n_rows / rows_per_range))
-    if n_ranges == 1:
-        return df.withColumn("_range", F.lit(0)), 1
-    fraction = min(1.0, 1.5 * n_ranges * SAMPLE_PER_RANGE / max(n_rows, 1))
-    sample = df.select(*key_cols).sample(withReplacement=False, fraction=fraction, seed=seed).collect()
-    keys = sorted(tuple(r) for r in sample if all(v is not None for v in r))
-    bounds = []
-    for i in range(1, n_ranges):
-        if not keys:
-            break
-        b = keys[min(len(keys) - 1, (i * len(keys)) // n_ranges)]
-        if not bounds or b > bounds[-1]:
-            bounds.append(b)
-    if not bounds:
-        return df.withColumn("_range", F.lit(0)), 1
-    types = dict(df.dtypes)
-    arr = F.array(*[F.struct(*[_literal(v, types[c]).alias(c) for v, c in zip(b, key_cols)])
-                    for b in bounds])
-    key = F.struct(*[F.col(c) for c in key_cols])
-    rid = F.size(F.filter(arr, lambda b: b <= key))
-    return df.withColumn("_range", rid), len(bounds) + 1
 
 
 def running_totals(df: DataFrame, key_cols: list[str], weights: dict[str, Column],
-                   rows_per_range: int = ROWS_PER_RANGE, seed: int = 17,
-                   n_rows: int | None = None) -> DataFrame:
+                   rows_per_range: int = ROWS_PER_RANGE, n_rows: int | None = None) -> DataFrame:
     """Add, for every ``name -> weight`` pair, a column ``name`` = total weight
     of the rows strictly before each row in ``key_cols`` order.
 
     ``key_cols`` must order the rows totally (unique, non-null).  The input
-    should be a stored table (it is scanned for the count, the sample, the
-    range totals and the result).
+    should be a stored table: it is counted first, unless ``n_rows`` is given.
     """
     if n_rows is None:
         n_rows = df.count()
-    tmp = {name: f"_w_{i}" for i, name in enumerate(weights)}
-    weighted = df
-    for name, col in weights.items():
-        weighted = weighted.withColumn(tmp[name], col.cast("bigint"))
-    ranged, n_ranges = _range_id(weighted, key_cols, n_rows, rows_per_range, seed)
-    offsets: dict[str, Column] = {}
-    if n_ranges == 1:
-        offsets = {name: F.lit(0).cast("bigint") for name in weights}
+    ranges = math.ceil(n_rows / rows_per_range)
+    if ranges > 1:
+        df = df.repartitionByRange(ranges, *key_cols).withColumn("_range", F.spark_partition_id())
     else:
-        rows = ranged.groupBy("_range").agg(
-            *[F.sum(tmp[name]).alias(tmp[name]) for name in weights]).collect()
-        by_range = {r["_range"]: r for r in rows}
-        for name in weights:
-            acc, offs = 0, []
-            for i in range(n_ranges):
-                offs.append(acc)
-                acc += (by_range[i][tmp[name]] or 0) if i in by_range else 0
-            offsets[name] = F.element_at(F.array(*[F.lit(o).cast("bigint") for o in offs]),
-                                         F.col("_range") + 1)
-    win = (Window.partitionBy("_range").orderBy(*[F.col(c).asc() for c in key_cols])
-           .rowsBetween(Window.unboundedPreceding, -1))
-    out = ranged
-    for name in weights:
-        inside = F.coalesce(F.sum(tmp[name]).over(win), F.lit(0)).cast("bigint")
-        out = out.withColumn(name, offsets[name] + inside)
-    return out.drop("_range", *tmp.values())
+        df = df.withColumn("_range", F.lit(0))
+    earlier = (Window.partitionBy("_range").orderBy(*key_cols)
+               .rowsBetween(Window.unboundedPreceding, -1))
+    weight = {name: F.coalesce(col.cast("bigint"), F.lit(0)) for name, col in weights.items()}
+    inside = df.select("*", *[F.coalesce(F.sum(w).over(earlier), F.lit(0)).alias(name) for name, w in weight.items()],
+                       *[w.alias(f"_weight_{name}") for name, w in weight.items()])
+    own = [f"_weight_{name}" for name in weights]
+    if ranges <= 1:
+        return inside.drop("_range", *own)
+    inside = materialize(inside, "ranges")
+    totals = inside.groupBy("_range").agg(*[F.sum(w).alias(w) for w in own])
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)  # one row a range
+    offsets = totals.select("_range", *[F.coalesce(F.sum(w).over(before), F.lit(0)).alias(f"_before{w}") for w in own])
+    kept = [c for c in inside.columns if c != "_range" and c not in own]
+    return inside.join(F.broadcast(offsets), "_range").select(
+        *[(F.col(c) + F.col(f"_before_weight_{c}")).alias(c) if c in weights else F.col(c) for c in kept])
 
 
 def weight_before(df: DataFrame, key_cols: list[str], weight: Column | None = None,
                   out_col: str = "before", rows_per_range: int = ROWS_PER_RANGE,
-                  seed: int = 17, n_rows: int | None = None) -> DataFrame:
+                  n_rows: int | None = None) -> DataFrame:
     """Add ``out_col`` = total weight (default 1 per row) of the rows strictly
     before each row, so ``out_col + 1`` is the global row number."""
     w = F.lit(1) if weight is None else weight
-    return running_totals(df, key_cols, {out_col: w}, rows_per_range, seed, n_rows)
+    return running_totals(df, key_cols, {out_col: w}, rows_per_range, n_rows)
 
 
 def exact_quantiles(df: DataFrame, value: str, shares: dict[str, float], by: str | None = None,
