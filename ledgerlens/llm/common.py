@@ -7,6 +7,7 @@ import os
 from collections.abc import Callable, Iterator
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -72,3 +73,15 @@ def worker_copy(build: Callable, content: bytes):
 def crc_fold(column: str, folds: int) -> F.Column:
     """Which of ``folds`` parts a row belongs to, from the CRC-32 of an id."""
     return F.crc32(F.col(column).cast("string").cast("binary")) % folds
+
+
+def usable_vector(column: str) -> F.Column:
+    """Whether a vector is there and all its components are finite numbers."""
+    finite = F.forall(column, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    return F.col(column).isNotNull() & finite
+
+
+def vectors_of(column: pa.Array) -> np.ndarray:
+    """Arrays of one length as the rows of a matrix."""
+    values = column.flatten().to_numpy(zero_copy_only=False)
+    return values.reshape(len(column), len(values) // max(len(column), 1))
