@@ -25,7 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import map_batches, read_table, vectors_of
+from ledgerlens.llm.common import map_batches, read_table, shuffle_partitions, vectors_of
 from ledgerlens.llm.vector_codes import whole_numbers
 from ledgerlens.operators.ranking import weight_before
 from ledgerlens.session import materialize
@@ -34,7 +34,6 @@ PIVOTS = 64
 # Vectors in a ring and queries in a group, which bounds a task's memory; vectors
 # in an annulus, which are compared at once.
 RING, GROUP, ANNULUS = 4096, 4096, 512
-ROWS_PER_RANGE = 200_000
 # Products up to here are exact in double precision.
 LARGEST_SQUARE = 1 << 53
 
@@ -149,10 +148,12 @@ def largest_products(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Dat
     Vectors with a squared length beyond 2**53 are an error.  An empty table, or
     no query, gives no rows.
     """
+    spark = vectors.sparkSession
     rows = materialize(vectors.where("vec_id is not null and vector is not null").select(
         "vec_id", F.col("vector").cast("array<bigint>").alias("vector"), is_query.alias("query")).distinct(), "vectors")
     square = F.aggregate("vector", F.lit(0).cast("double"), lambda total, x: total + x.cast("double") * x)
-    most = rows.agg(F.max(square)).first()[0]
+    most, total = rows.agg(F.max(square), F.count("*")).first()
+    rows_per_range = max(RING, total // shuffle_partitions(spark))
     if (most or 0) >= LARGEST_SQUARE:
         raise ValueError("vectors are too long for exact inner products")
     chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id", "vector").limit(PIVOTS).select("vector").collect()
@@ -170,7 +171,7 @@ def largest_products(vectors: DataFrame, is_query: F.Column, k: int = 20) -> Dat
         keys = map_batches(df.select("vec_id", "vector"), keyed(lifted),
                            "vec_id long, vector array<int>, pivot int, radius double")
         return materialize(weight_before(materialize(keys, name), ["pivot", "radius", "vec_id", "vector"],
-                                         out_col="number", rows_per_range=ROWS_PER_RANGE), name)
+                                         out_col="number", rows_per_range=rows_per_range), name)
 
     ring = F.floor(F.col("number") / RING).alias("ring")
     indexed = numbered(rows, True, "index").select("*", ring)

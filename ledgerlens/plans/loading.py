@@ -11,25 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from ledgerlens.operators import marts, rfm, stats
+from ledgerlens.operators.cleaning import clean_transactions
 from ledgerlens.operators.reports import monthly_revenue_trend
 from ledgerlens.plans import stages
-from ledgerlens.session import new_work_path
+from ledgerlens.session import materialize, new_work_path
 from ledgerlens.sources import landing as landing_src
 from ledgerlens.sources import warehouse
+from ledgerlens.sources.tables import replace_table
 
 
 # ---- landed files -------------------------------------------------------
 
-def ingest_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Parse every landed file; lines and rejects are written to a fresh
-    folder (raw lines, quarantine, ledger of finished files)."""
-    base = new_work_path(spark, "landing")
-    warehouse_lines = f"{base}/raw_lines"
-    landing_src.ingest(stages.landing_files(spark, data_dir), warehouse_lines,
-                       f"{base}/quarantine", f"{base}/ledger")
-    return (spark.read.parquet(warehouse_lines)
-            .select("file_name", "line_no", "InvoiceNo", "StockCode", "Description", "Quantity",
-                    "InvoiceDate", "UnitPrice", "CustomerID", "Country"))
+def ingest_landing_files(spark: SparkSession, data_dir: str, destination: str | None = None) -> DataFrame:
+    """Add the landed files that the destination (by default a new folder) does
+    not hold yet to its raw lines and its quarantine; returns all raw lines."""
+    return landing_src.ingest(stages.landing_files(spark, data_dir), destination or new_work_path(spark, "landing"))
 
 
 def landing_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +33,28 @@ def landing_file_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return landing_src.quarantine(records)
 
 
+def clean_csv_folder(spark: SparkSession, folder: str, destination: str | None = None) -> DataFrame:
+    """From a folder of raw CSV files to cleaned lines.
+
+    Replaces these tables of the destination (by default a new folder):
+    cleaned_transactions; rejected_lines, with file, line number, reason and text
+    of each line that cannot be used; and csv_cleaning_report, with the lines read,
+    rejected, removed by the cleaning rules and kept.
+    """
+    destination = destination or new_work_path(spark, "csv-lines")
+    checked = landing_src.csv_records(landing_src.read_csv_folder(spark, folder))
+    records = materialize(checked.withColumn("reason", landing_src.line_fault(checked)), "csv-records")
+    replace_table(records.where("reason is not null").select("file_name", "line_no", "reason", "raw_line"),
+                  destination, "rejected_lines")
+    cleaned = replace_table(clean_transactions(landing_src.typed_lines(records.where("reason is null"))),
+                            destination, "cleaned_transactions")
+    read = records.agg(F.count("*").alias("lines_read"), F.count("reason").alias("lines_rejected"))
+    report = read.crossJoin(cleaned.agg(F.count("*").alias("lines_kept")))  # one row each
+    replace_table(report.select("lines_read", "lines_rejected", F.expr("lines_read - lines_rejected - lines_kept").alias(
+        "lines_removed"), "lines_kept"), destination, "csv_cleaning_report")
+    return cleaned
+
+
 # ---- reporting database -------------------------------------------------
 
 def load_transactions_table(spark: SparkSession, data_dir: str, database: str = "retail",

@@ -1,226 +1,206 @@
-"""Ingestion of landed raw files (CSV exports and XLSX workbooks).
+"""Invoice lines from landed raw files: CSV exports and XLSX workbooks.
 
-Each landed file is one row of the landing table (name, arrival time, size,
-bytes).  Files are parsed inside Spark tasks with ``mapInPandas`` -- one file
-is one unit of work, so a folder of thousands of files spreads over the
-cluster -- into one text record per data line.  Typing (numbers, decimals,
-dates, customer ids) is then done by Spark SQL expressions, the same ones
-the cleaning uses.
+A landed file is a row with its name and bytes.  CSV files are split into lines
+and fields by Spark SQL functions; each line is taken apart on its own, so a bad
+one never costs another.  Only workbooks need a small parser in Python.  Both end
+as text fields in the order of the invoice lines' columns, which the same
+expressions then type.
 
-Rejected units go to a quarantine table: a file that cannot be opened as its
-format, or a CSV line whose field count (after quote handling) is not eight.
+What cannot be used goes to quarantine with its reason.
 """
 
 from __future__ import annotations
 
-import csv
-import io
-import re
-import zipfile
-from datetime import datetime, timedelta
-from decimal import ROUND_HALF_UP, Decimal
-from xml.etree import ElementTree as ET
+import uuid
+from collections.abc import Iterator
 
-import pandas as pd
-from pyspark.sql import DataFrame, functions as F
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerlens.functions.parsing import parse_customer_id, parse_invoice_date_or_null
 from ledgerlens.schemas import SOURCE_COLUMNS
 from ledgerlens.session import materialize, ship_package
+from ledgerlens.sources.tables import path_exists
+from ledgerlens.sources.workbooks import serial_to_text, sheet_rows
 
 N_FIELDS = len(SOURCE_COLUMNS)
-_NS = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
-_REL_NS = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
-_SHEET_EPOCH = datetime(1899, 12, 30)
 
-PARSED_SCHEMA = ("file_name string, line_no int, status string, field_count int, raw_line string, "
-                 + ", ".join(f"f{i} string" for i in range(N_FIELDS)) + ", date_kind string")
+# A quote is special only where it opens a field; inside, a doubled one stands
+# for itself.  Without a closing quote, the field goes on to the end of the line.
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf',({_QUOTED}(?:"[^,]*+|\z)|[^",][^,]*+|(?=,|\z))'
+_QUOTED_PARTS = r'(?s)^"([^"]*+(?:""[^"]*+)*+)"?(.*)\z'
+
+RECORDS = ("file_name string, line_no int, status string, field_count int, raw_line string, unclosed boolean, "
+           "fields array<string>")
+
+
+def _fields(line: Column) -> Column:
+    """The fields of a CSV line as written, quotes included."""
+    return F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), F.lit(1))
+
+
+def _value(field: Column) -> Column:
+    """A field's value without its quotes; null when empty."""
+    inside = F.replace(F.regexp_extract(field, _QUOTED_PARTS, 1), F.lit('""'), F.lit('"'))
+    value = F.when(field.startswith('"'), F.concat(inside, F.regexp_extract(field, _QUOTED_PARTS, 2))).otherwise(field)
+    return F.when(value != "", value)
+
+
+def csv_records(files: DataFrame) -> DataFrame:
+    """One record for each data line of the CSV files (file_name, content).
+
+    Text is ISO-8859-1 and lines end at CRLF only; empty lines are skipped.  The
+    header names the columns in any order; a file whose header lacks one stops
+    the job, because none of its lines could be trusted.
+    """
+    lines = F.filter(F.split(F.decode("content", "ISO-8859-1"), "\r\n", -1), lambda line: line != "")
+    header = F.transform(_fields(F.element_at("lines", 1)), _value)
+    missing = F.array_except(F.array(*map(F.lit, SOURCE_COLUMNS)), "header")
+    checked = F.when(F.size(missing) == 0, True).otherwise(
+        F.raise_error(F.concat("file_name", F.lit(" has no column "), F.array_join(missing, ", "))).cast("boolean"))
+    places = F.array(*[F.array_position("header", name).cast("int") for name in SOURCE_COLUMNS])
+    rows = (files.select("file_name", lines.alias("lines")).where(F.size("lines") > 0)
+            .select("file_name", "lines", header.alias("header")).where(checked)
+            .select("file_name", places.alias("places"), F.posexplode("lines").alias("line_no", "raw_line"))
+            .where("line_no > 0").withColumn("parts", _fields(F.col("raw_line"))))
+    right = F.size("parts") == N_FIELDS
+    ends_open = ~F.element_at("parts", -1).rlike(f'^(?:[^"]|{_QUOTED}"|\\z)')
+    return rows.select(
+        "file_name", "line_no", F.when(right, "ok").otherwise("wrong_field_count").alias("status"),
+        F.size("parts").alias("field_count"), "raw_line", ends_open.alias("unclosed"),
+        F.when(right, F.transform("places", lambda at: _value(F.get("parts", at - 1)))).alias("fields"))
 
 
-def _record(file_name, line_no, status, field_count=None, raw_line=None, fields=None, date_kind=None):
-    fields = list(fields) if fields is not None else [None] * N_FIELDS
-    rec = {"file_name": file_name, "line_no": line_no, "status": status, "field_count": field_count,
-           "raw_line": raw_line, "date_kind": date_kind}
-    for i in range(N_FIELDS):
-        v = fields[i] if i < len(fields) else None
-        rec[f"f{i}"] = None if v is None or v == "" else v
-    return rec
+class MissingColumn(ValueError):
+    """A workbook lacks a column, so its rows cannot be read at all."""
 
 
-class MissingColumn(ValueError):
-    """A landed file lacks a column, so its lines cannot be read at all."""
-
-
-def csv_records(file_name: str, content: bytes) -> list[dict]:
-    """Records of one CSV file: a header line, then data lines (CRLF), values
-    double-quoted where they hold commas; decoded as ISO-8859-1.
-
-    The header names the columns, in any order; one that lacks an expected
-    column is an error."""
-    text = content.decode("iso-8859-1")
-    physical = text.split("\r\n")
-    if physical and physical[-1] == "":
-        physical.pop()
-    lines, pending = [], None
-    for line in physical:
-        pending = line if pending is None else pending + "\r\n" + line
-        if pending.count('"') % 2 == 0:
-            lines.append(pending)
-            pending = None
-    if pending is not None:
-        lines.append(pending)
-    out = []
-    header = next(csv.reader(lines[:1]), [])
-    if lines and (missing := [c for c in SOURCE_COLUMNS if c not in header]):
-        raise MissingColumn(f"{file_name} has no column {', '.join(missing)}")
-    for i, line in enumerate(lines[1:], start=1):
-        fields = next(csv.reader([line], delimiter=",", quotechar='"', doublequote=True), [])
-        if len(fields) != len(header):
-            out.append(_record(file_name, i, "wrong_field_count", len(fields), line))
-        else:
-            ordered = [fields[header.index(c)] for c in SOURCE_COLUMNS]
-            out.append(_record(file_name, i, "ok", N_FIELDS, None, ordered, "text"))
-    return out
-
-
-def _col_index(ref: str) -> int:
-    letters = re.match(r"[A-Z]+", ref).group(0)
-    idx = 0
-    for ch in letters:
-        idx = idx * 26 + (ord(ch) - 64)
-    return idx - 1
-
-
-def _serial_to_text(v: str) -> str:
-    seconds = (Decimal(v) * 86400).quantize(Decimal(1), rounding=ROUND_HALF_UP)
-    return (_SHEET_EPOCH + timedelta(seconds=int(seconds))).strftime("%Y-%m-%d %H:%M:%S")
-
-
-def xlsx_records(file_name: str, content: bytes) -> list[dict]:
-    """Records of the first worksheet of a workbook; the first row is the
-    header.  Raises on a workbook that cannot be opened."""
-    z = zipfile.ZipFile(io.BytesIO(content))
-    sheet_path = "xl/worksheets/sheet1.xml"
-    try:
-        wb = ET.fromstring(z.read("xl/workbook.xml"))
-        first = wb.find(f"{_NS}sheets/{_NS}sheet")
-        rid = first.get(f"{_REL_NS}id") if first is not None else None
-        rels = ET.fromstring(z.read("xl/_rels/workbook.xml.rels"))
-        for rel in rels:
-            if rel.get("Id") == rid:
-                target = rel.get("Target").lstrip("/")
-                sheet_path = target if target.startswith("xl/") else "xl/" + target
-    except KeyError:
-        pass
-    shared = []
-    if "xl/sharedStrings.xml" in z.namelist():
-        for si in ET.fromstring(z.read("xl/sharedStrings.xml")).iter(f"{_NS}si"):
-            shared.append("".join(t.text or "" for t in si.iter(f"{_NS}t")))
-    sheet = ET.fromstring(z.read(sheet_path))
-    out = []
-    date_col = SOURCE_COLUMNS.index("InvoiceDate")
-    for pos, row in enumerate(sheet.iter(f"{_NS}row")):
-        fields = [None] * N_FIELDS
-        col = -1
-        for cell in row.iter(f"{_NS}c"):
-            # A cell without a reference follows the one before it.
-            col = _col_index(cell.get("r")) if cell.get("r") else col + 1
-            if col >= N_FIELDS:
-                continue
-            kind = cell.get("t")
-            v = cell.find(f"{_NS}v")
-            if kind == "s" and v is not None:
-                fields[col] = shared[int(v.text)]
-            elif kind == "inlineStr":
-                fields[col] = "".join(t.text or "" for t in cell.iter(f"{_NS}t"))
-            elif v is not None and v.text is not None:
-                fields[col] = _serial_to_text(v.text) if col == date_col and kind in (None, "n") else v.text
-        if pos == 0:
+def _workbook_records(name: str, content: bytes) -> Iterator[dict]:
+    places: list[int] | None = None
+    for line_no, cells in enumerate(sheet_rows(content)):
+        if places is None:
+            header = [text for text, _ in cells]
+            if missing := [c for c in SOURCE_COLUMNS if c not in header]:
+                raise MissingColumn(f"{name} has no column {', '.join(missing)}")
+            places = [header.index(c) for c in SOURCE_COLUMNS]
             continue
-        out.append(_record(file_name, pos, "ok", N_FIELDS, None, fields, "sheet"))
-    return out
-
-
-def parse_files(batches):
-    """``mapInPandas`` body: landed files in, text records out."""
-    for pdf in batches:
-        rows = []
-        for name, content in zip(pdf["file_name"], pdf["content"]):
-            ext = name.rsplit(".", 1)[-1].lower() if "." in name else ""
-            try:
-                if ext == "csv":
-                    rows.extend(csv_records(name, bytes(content)))
-                elif ext == "xlsx":
-                    rows.extend(xlsx_records(name, bytes(content)))
-                else:
-                    rows.append(_record(name, None, "unreadable_file"))
-            except MissingColumn:
-                raise
-            except Exception:
-                rows.append(_record(name, None, "unreadable_file"))
-        cols = ["file_name", "line_no", "status", "field_count", "raw_line"] + \
-               [f"f{i}" for i in range(N_FIELDS)] + ["date_kind"]
-        frame = pd.DataFrame(rows, columns=cols)
-        frame["line_no"] = frame["line_no"].astype("Int32")
-        frame["field_count"] = frame["field_count"].astype("Int32")
-        yield frame
+        fields = []
+        for column, at in zip(SOURCE_COLUMNS, places):
+            text, number = cells[at] if at < len(cells) else (None, False)
+            fields.append((serial_to_text(text) if number and column == "InvoiceDate" else text) or None)
+        yield {"file_name": name, "line_no": line_no, "status": "ok", "field_count": N_FIELDS, "unclosed": False,
+               "fields": fields}
+
+
+def workbook_records(files: DataFrame) -> DataFrame:
+    """One record for each data row of the workbooks' first sheets, and one for
+    each workbook that cannot be opened.  A header without an expected column
+    stops the job."""
+    from pyspark.sql.pandas.types import to_arrow_schema
+    from pyspark.sql.types import StructType
+    ship_package(files.sparkSession)
+    schema = to_arrow_schema(StructType.fromDDL(RECORDS))
+
+    def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for name, content in zip(batch.column("file_name"), batch.column("content")):
+                try:
+                    rows = list(_workbook_records(name.as_py(), content.as_py()))
+                except MissingColumn:
+                    raise
+                except Exception:  # whatever is wrong inside, the file cannot be read
+                    rows = None
+                if rows is None:
+                    rows = [{"file_name": name.as_py(), "status": "unreadable_file"}]
+                yield pa.RecordBatch.from_pylist(rows, schema=schema)
+
+    return files.select("file_name", "content").mapInArrow(parse, RECORDS)
 
 
 def parsed_records(landing: DataFrame) -> DataFrame:
-    """Text records of every landed file (rows and rejects)."""
-    ship_package(landing.sparkSession)
-    return landing.select("file_name", "content").mapInPandas(parse_files, PARSED_SCHEMA)
+    """Text records of every landed file, rejects included; the extension tells the format."""
+    kind = F.lower(F.regexp_extract("file_name", r"\.([^.]*)$", 1))
+    other = landing.where(F.coalesce(kind, F.lit("")).isin("csv", "xlsx") == F.lit(False)).select(
+        "file_name", F.lit("unreadable_file").alias("status"))
+    return (csv_records(landing.where(kind == "csv"))
+            .unionByName(workbook_records(landing.where(kind == "xlsx")))
+            .unionByName(other, allowMissingColumns=True))
+
+
+def _typed(field: Column, name: str) -> Column:
+    """A text field as the type of its column; null where it does not parse."""
+    text = F.trim(field)
+    if name == "Quantity":
+        return F.when(text.rlike(r"^[+-]?\d+(\.0*)?$"), text.try_cast("decimal(38,6)").try_cast("int"))
+    if name == "InvoiceDate":
+        return parse_invoice_date_or_null(text)
+    if name == "UnitPrice":
+        return text.try_cast("decimal(38,10)").try_cast("decimal(18,4)")
+    if name == "CustomerID":
+        return parse_customer_id(field)
+    return field
 
 
 def typed_lines(records: DataFrame) -> DataFrame:
     """Well-formed records typed to the invoice-line schema (values are not
     cleaned: cancellations, negative quantities and zero prices stay)."""
-    f = {c: F.col(f"f{i}") for i, c in enumerate(SOURCE_COLUMNS)}
-    return (records.filter(F.col("status") == "ok")
-            .select("file_name", F.col("line_no").cast("int"),
-                    f["InvoiceNo"].alias("InvoiceNo"), f["StockCode"].alias("StockCode"),
-                    f["Description"].alias("Description"),
-                    F.trim(f["Quantity"]).try_cast("decimal(38,6)").cast("int").alias("Quantity"),
-                    parse_invoice_date_or_null(F.trim(f["InvoiceDate"])).alias("InvoiceDate"),
-                    F.trim(f["UnitPrice"]).try_cast("decimal(38,10)").cast("decimal(18,4)").alias("UnitPrice"),
-                    parse_customer_id(f["CustomerID"]).alias("CustomerID"),
-                    f["Country"].alias("Country")))
+    return records.where("status = 'ok'").select(
+        "file_name", "line_no", *[_typed(F.get("fields", F.lit(at)), name).alias(name) for at, name in enumerate(SOURCE_COLUMNS)])
 
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Rejected files and lines with the reason."""
-    return (records.filter(F.col("status") != "ok")
-            .select("file_name", F.col("line_no").cast("int"), F.col("status").alias("reason"),
-                    F.col("field_count").cast("int"), "raw_line"))
-
-
-def ingest(landing: DataFrame, raw_lines_path: str, quarantine_path: str,
-           ledger_path: str | None = None) -> DataFrame:
-    """Parse landed files that are not yet in the ledger and write their lines
-    and rejects.  Outputs are partitioned by file and written with dynamic
-    partition overwrite, so a file processed again after a stop replaces its
-    own earlier output instead of adding a second copy; the ledger of
-    finished files is written last.  Returns the typed lines of this run."""
+    return records.where("status <> 'ok'").select("file_name", "line_no", F.col("status").alias("reason"), "field_count", "raw_line")
+
+
+def line_fault(records: DataFrame) -> Column:
+    """Why a CSV line cannot be used, or null: a wrong number of fields, a quoted
+    field without end, or a value that does not parse.
+
+    Numbers must be written plainly: quantities whole, prices with up to four
+    decimals, customer numbers whole or with '.0'.
+    """
+    at = {name: F.trim(F.get("fields", F.lit(place))) for place, name in enumerate(SOURCE_COLUMNS)}
+    plain = {"Quantity": r"^[+-]?\d+$", "UnitPrice": r"^[+-]?(\d+(\.\d{0,4})?|\.\d{1,4})$", "CustomerID": r"^\d+(\.0)?$",
+             "InvoiceDate": ""}
+    fault = F.when(F.col("status") != "ok", F.col("status")).when(F.col("unclosed"), "unclosed_quote")
+    for name, pattern in plain.items():
+        bad = at[name].isNotNull() & (~at[name].rlike(pattern) | _typed(at[name], name).isNull())
+        fault = fault.when(bad, f"unreadable_{name}")
+    return fault
+
+
+def read_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The CSV files of a folder as landed files: file_name and content."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.[cC][sS][vV]").load(folder)
+    return files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+
+
+def ingest(landing: DataFrame, destination: str) -> DataFrame:
+    """Add the lines and rejects of landed files that the destination does not
+    hold yet; returns all lines there.
+
+    Each run writes its own batch and enters its files in a ledger at the end.
+    Batches count only when they are in the ledger, so after a stop the next run
+    takes the same files again and nothing is lost or doubled.
+    """
     spark = landing.sparkSession
-    todo = landing
-    if ledger_path:
-        try:
-            done = spark.read.parquet(ledger_path).select("file_name")
-            todo = landing.join(done, "file_name", "left_anti")
-        except Exception as exc:
-            if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-                raise
-    records = parsed_records(todo)
-    records = materialize(records, "landing_records")
-    prev = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        lines = typed_lines(records).withColumn("source_file", F.col("file_name"))
-        lines.write.mode("overwrite").partitionBy("source_file").parquet(raw_lines_path)
-        rejects = quarantine(records).withColumn("source_file", F.col("file_name"))
-        rejects.write.mode("overwrite").partitionBy("source_file").parquet(quarantine_path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", prev)
-    if ledger_path:
-        todo.select("file_name", "received_at").write.mode("append").parquet(ledger_path)
-    return typed_lines(records)
+    ledger = f"{destination}/ledger"
+    if path_exists(spark, f"{ledger}/_SUCCESS"):
+        landing = landing.join(spark.read.parquet(ledger).select("file_name"), "file_name", "left_anti")
+    names = materialize(landing.select("file_name", "received_at"), "landed-names")
+    if not names.isEmpty():
+        batch = uuid.uuid4().hex
+        records = materialize(parsed_records(landing.join(names.select("file_name"), "file_name", "left_semi")), "landing-records")
+        typed_lines(records).write.parquet(f"{destination}/raw_lines/{batch}")
+        quarantine(records).write.parquet(f"{destination}/quarantine/{batch}")
+        names.select(F.lit(batch).alias("batch"), "file_name", "received_at").write.mode("append").parquet(ledger)
+    return ingested(spark, destination, "raw_lines")
+
+
+def ingested(spark: SparkSession, destination: str, name: str) -> DataFrame:
+    """``raw_lines`` or ``quarantine`` of all finished ingestion runs."""
+    batches = [row["batch"] for row in spark.read.parquet(f"{destination}/ledger").select("batch").distinct().collect()]
+    return spark.read.parquet(*[f"{destination}/{name}/{batch}" for batch in batches])

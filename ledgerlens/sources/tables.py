@@ -3,7 +3,9 @@
 Replacing a table writes a new version beside the earlier ones, and readers
 take the latest complete version.  A job that stops while writing therefore
 leaves the table as it was, and jobs that still read an earlier version are
-not disturbed.  Earlier versions stay until their owner removes them.
+not disturbed.  A merge writes only the buckets with changed rows; the others
+are read from earlier versions.  Replaced versions stay until the process that
+wrote them removes them.
 """
 
 from __future__ import annotations
@@ -16,21 +18,101 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Versions that this process wrote, oldest first for each table.
+_WRITTEN: dict[str, list[str]] = {}
+# A merged table is split by a hash of its keys, and only these parts are rewritten.
+BUCKETS = 64
+
+
+def _listed(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that fit a pattern, in order of their names."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return sorted(status.getPath().toString() for status in found or ())
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    return bool(_listed(spark, path))
+
+
 def _versions(spark: SparkSession, destination: str, name: str) -> list[str]:
     """Complete versions of a table, oldest first."""
-    sc = spark.sparkContext
-    pattern = sc._jvm.org.apache.hadoop.fs.Path(f"{destination}/{name}/version-*/_SUCCESS")
-    found = pattern.getFileSystem(sc._jsc.hadoopConfiguration()).globStatus(pattern)
-    return sorted(status.getPath().getParent().toString() for status in found or ())
+    return [path.rsplit("/", 1)[0] for path in _listed(spark, f"{destination}/{name}/version-*/_SUCCESS")]
+
+
+def _current_parts(spark: SparkSession, destination: str, name: str) -> dict[str, str]:
+    """Folders that make up the table now: for each bucket the latest one, or
+    the whole latest version where that has no buckets."""
+    parts: dict[str, str] = {}
+    for version in reversed(_versions(spark, destination, name)):
+        if not version.endswith(("-buckets", "-changes")):
+            return parts or {"": version}
+        for bucket in _listed(spark, f"{version}/_bucket=*"):
+            parts.setdefault(bucket.rsplit("=", 1)[1], bucket)
+        if version.endswith("-buckets"):
+            return parts or {"": version}
+    return parts
+
+
+def _new_version(destination: str, name: str, kind: str = "") -> str:
+    path = f"{destination}/{name}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}{kind}"
+    _WRITTEN.setdefault(f"{destination}/{name}", []).append(path)
+    return path
 
 
 def replace_table(df: DataFrame, destination: str, name: str) -> DataFrame:
     """Make ``df`` the table ``name`` of the destination; returns it as stored."""
-    path = f"{destination}/{name}/version-{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    path = _new_version(destination, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def merge_table(changes: DataFrame, destination: str, name: str, keys: list[str]) -> DataFrame:
+    """Put ``changes`` in the place of the rows with the same keys (nulls equal),
+    and add those with new keys; returns the table as stored.
+
+    Keys must not repeat within ``changes``.  Rows are stored in buckets by a
+    hash of their keys, and only buckets with a change are read and written.  A
+    table without buckets, or none at all, is written whole the first time.
+    """
+    spark = changes.sparkSession
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+    parts = _current_parts(spark, destination, name)
+    if not parts or "" in parts:
+        kind, touched = "-buckets", list(parts.values())
+    else:
+        kind = "-changes"
+        numbers = {str(row[0]) for row in changes.select(bucket).distinct().collect()}  # at most BUCKETS
+        if not numbers:
+            return open_table(spark, destination, name)
+        touched = [path for number, path in parts.items() if number in numbers]
+    merged = changes
+    if touched:
+        same = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
+        kept = spark.read.parquet(*touched).alias("old").join(changes.select(keys).alias("new"), same, "left_anti")
+        merged = kept.select(changes.columns).unionByName(changes)
+    (merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket")
+     .parquet(_new_version(destination, name, kind)))
+    return open_table(spark, destination, name)
+
+
+def remove_replaced_versions(spark: SparkSession, destination: str, name: str, keep: int = 1) -> int:
+    """Remove versions that this process wrote and has replaced since; returns how many.
+
+    The latest ``keep`` replaced ones stay for jobs that still read them.  Versions
+    of other processes, and parts that the table still consists of, are never touched.
+    """
+    used = {part.split("/_bucket=")[0].rsplit("/", 1)[1] for part in _current_parts(spark, destination, name).values()}
+    written = _WRITTEN.get(f"{destination}/{name}", [])
+    replaced = [path for path in written if path.rsplit("/", 1)[1] not in used]
+    gone = replaced[:max(len(replaced) - keep, 0)]
+    for version in gone:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(version)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        written.remove(version)
+    return len(gone)
+
+
 def table_exists(spark: SparkSession, destination: str, name: str) -> bool:
     return bool(_versions(spark, destination, name))
 
@@ -41,10 +123,10 @@ def open_table(spark: SparkSession, destination: str, name: str, schema: T.Struc
     A missing table is an error, and so is a column of ``schema`` that the
     table lacks or holds with another type.
     """
-    versions = _versions(spark, destination, name)
-    if not versions:
+    parts = _current_parts(spark, destination, name)
+    if not parts:
         raise FileNotFoundError(f"no table {name} in {destination}")
-    table = spark.read.parquet(versions[-1])
+    table = spark.read.parquet(*parts.values())
     if schema is None:
         return table
     stored = {field.name: field.dataType for field in table.schema}

@@ -28,7 +28,7 @@ def test_embeddings_equal_brute_force(spark, data_root):
 @pytest.mark.parametrize("ring", [16, 100])
 def test_clusters_copies_and_ties_over_many_rings(spark, monkeypatch, ring):
     """Vectors in tight clusters, a third of them equal, in small rings and groups."""
-    for name, value in {"RING": ring, "GROUP": 7, "ANNULUS": 5, "PIVOTS": 6, "ROWS_PER_RANGE": 90}.items():
+    for name, value in {"RING": ring, "GROUP": 7, "ANNULUS": 5, "PIVOTS": 6}.items():
         monkeypatch.setattr(search, name, value)
     rng = np.random.default_rng(4)
     data = rng.integers(-50, 50, (5, 6))[rng.integers(0, 5, 300)] + rng.integers(-2, 3, (300, 6))

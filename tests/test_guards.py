@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ledgerlens.operators.cleaning import clean_transactions
 from ledgerlens.operators.ml.clustering import elbow_k
 from ledgerlens.sources.invoice_lines import read_invoice_lines
-from ledgerlens.sources.landing import xlsx_records
+from ledgerlens.sources.workbooks import sheet_rows
 
 
 def test_unparseable_customer_id_stops_the_cleaning(spark, data_root):
@@ -30,13 +30,12 @@ def test_missing_column_is_an_error(spark, data_root, tmp_path):
 def test_workbook_cells_without_references_keep_their_place():
     cells = lambda values: "".join(f"<c><v>{v}</v></c>" for v in values)
     sheet = ('<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"><sheetData>'
-             f"<row>{cells(range(8))}</row><row>{cells([5, 6])}<c r=\"D1\"><v>7</v></c>{cells([44900])}</row>"
-             "</sheetData></worksheet>")
+             f"<row>{cells([5, 6])}<c r=\"D1\"><v>7</v></c>{cells([44900])}</row></sheetData></worksheet>")
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as z:
         z.writestr("xl/worksheets/sheet1.xml", sheet)
-    (record,) = xlsx_records("made-up.xlsx", content.getvalue())
-    assert [record[f"f{i}"] for i in range(4)] == ["5", "6", None, "7"] and record["f4"]
+    (row,) = sheet_rows(content.getvalue())
+    assert [text for text, _ in row] == ["5", "6", None, "7", "44900"]
 
 
 def test_elbow_with_and_without_a_knee(spark):

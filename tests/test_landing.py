@@ -4,7 +4,14 @@ import io
 import zipfile
 from datetime import datetime
 
+import pytest
+
+from ledgerlens.plans.loading import clean_csv_folder
+from ledgerlens.schemas import SOURCE_COLUMNS
 from ledgerlens.sources import landing
+from ledgerlens.sources.tables import open_table
+
+FILES = "file_name string, received_at timestamp_ntz, size_bytes bigint, content binary"
 
 HEADER = "InvoiceNo,StockCode,Description,Quantity,InvoiceDate,UnitPrice,CustomerID,Country"
 # Made-up CSV export: one good line, a quoted comma, one line too long, one too short.
@@ -60,3 +67,60 @@ def test_csv_and_xlsx(spark):
     assert rejects[("a.csv", 3)]["field_count"] == 9 and rejects[("a.csv", 4)]["field_count"] == 5
     assert rejects[("a.csv", 3)]["raw_line"].endswith(",EXTRA")
     assert rejects[("c_partial.xlsx", None)]["reason"] == "unreadable_file"
+
+
+def _landed(spark, **files):
+    rows = [(name.replace("_", "."), datetime(2024, 1, 1), len(content), content) for name, content in files.items()]
+    return spark.createDataFrame(rows, FILES)
+
+
+def test_quotes_count_only_where_they_open_a_field(spark):
+    """Made-up values with stray, doubled and unclosed quotes."""
+    values = ['5" PLATE', 'A ""B""', '"A ""B"", C"', '""', '"A" B', "caf\xe9\x85\n"]
+    content = "\r\n".join([HEADER, "", *[f"1,2,{v},6,12/1/2010 8:26,1,17850,France" for v in values],
+                           '1,2,3,6,12/1/2010 8:26,1,17850,"France', '1,"2,3,6']).encode("iso-8859-1")
+    records = landing.csv_records(_landed(spark, a_csv=content)).orderBy("line_no").collect()
+    assert [r.fields[2] for r in records[:6]] == ['5" PLATE', 'A ""B""', 'A "B", C', None, "A B", "caf\xe9\x85\n"]
+    assert [r.unclosed for r in records] == [False] * 6 + [True] * 2
+    assert records[6].fields[7] == "France" and records[7].field_count == 2 and records[7].status == "wrong_field_count"
+
+
+def test_headers_name_the_columns(spark):
+    row = dict(zip(SOURCE_COLUMNS, "500001 1 MUG 6 12/1/2010 2.55 17850 France".split()))  # made-up line
+    turned = [SOURCE_COLUMNS[::-1], [row[c] for c in SOURCE_COLUMNS[::-1]]]
+    files = _landed(spark, a_csv="\r\n".join(",".join(r) for r in turned).encode(), b_xlsx=_xlsx(turned))
+    assert [r.fields for r in landing.parsed_records(files).collect()] == [list(row.values())] * 2
+    short = [SOURCE_COLUMNS[:-1], list("1234567")]
+    for files in [_landed(spark, a_csv=",".join(short[0]).encode() + b"\r\n"), _landed(spark, a_xlsx=_xlsx(short))]:
+        with pytest.raises(Exception, match="a[.](csv|xlsx) has no column Country"):
+            landing.parsed_records(files).collect()
+
+
+def test_bad_lines_of_a_csv_folder_are_set_aside(spark, tmp_path):
+    """Made-up lines: only those that cannot be used are rejected."""
+    good = ['500001,1,5" PLATE,6,12/1/2010 8:26,2.55,17850.0,France', "500001,2,,6,2010-12-01 08:26:00,2.5,17850,France"]
+    removed = ["C500002,1,X,-6,12/1/2010 8:26,2.55,17850,France", "500003,1,X,6,12/1/2010 8:26,2.55,,France"]
+    bad = {"wrong_field_count": "1,1,X,6,12/1/2010 8:26,2,17850,France,", "unclosed_quote": '1,1,X,6,12/1/2010 8:26,2,1,"France',
+           "unreadable_CustomerID": "1,1,X,6,12/1/2010 8:26,2,B17850,France", "unreadable_Quantity": "1,1,X,6.5,12/1/2010 8:26,2,1,UK",
+           "unreadable_UnitPrice": "1,1,X,6,12/1/2010 8:26,2.12345,1,UK", "unreadable_InvoiceDate": "1,1,X,6,13/13/2010 8:26,2,1,UK"}
+    (tmp_path / "in").mkdir()
+    (tmp_path / "in" / "first.csv").write_text("\r\n".join([HEADER, *good, *bad.values(), *removed, ""]), newline="")
+    (tmp_path / "in" / "AGAIN.CSV").write_text("\r\n".join([HEADER, *good]), newline="")
+    out = str(tmp_path / "out")
+    kept = clean_csv_folder(spark, str(tmp_path / "in"), out).orderBy("StockCode").collect()
+    assert [(r.StockCode, r.Description, r.CustomerID) for r in kept] == [("1", '5" PLATE', 17850), ("2", None, 17850)]
+    rejected = open_table(spark, out, "rejected_lines").orderBy("line_no").collect()
+    assert [tuple(r) for r in rejected] == [("first.csv", n, reason, text) for n, (reason, text) in enumerate(bad.items(), 3)]
+    assert [tuple(r) for r in open_table(spark, out, "csv_cleaning_report").collect()] == [(12, 6, 4, 2)]
+
+
+def test_files_are_ingested_once_also_after_a_stop(spark, tmp_path):
+    line = "500001,1,X,6,12/1/2010 8:26,2.55,17850,France"
+    first = _landed(spark, a_csv=f"{HEADER}\r\n{line}".encode())
+    both = first.unionByName(_landed(spark, b_csv=f"{HEADER}\r\n{line}\r\nbad".encode()))
+    out = str(tmp_path)
+    assert landing.ingest(first, out).count() == 1
+    (tmp_path / "raw_lines" / "stopped").mkdir()  # as a run leaves it that stops before its files are in the ledger
+    for _ in range(2):
+        assert landing.ingest(both, out).count() == 2
+    assert landing.ingested(spark, out, "quarantine").count() == 1

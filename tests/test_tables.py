@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from ledgerlens import schemas
 from ledgerlens.plans import refresh, reporting, sales
-from ledgerlens.sources import landing
-from ledgerlens.sources.tables import files_digest, open_table, replace_table
+from ledgerlens.sources.tables import (files_digest, merge_table, open_table, remove_replaced_versions,
+                                       replace_table)
 
 
 def test_replaced_table_is_there_once(spark, tmp_path):
@@ -58,11 +58,36 @@ def test_refresh_runs_stale_and_missing_stages_again(spark, data_root, tmp_path)
     assert run()["clean_invoice_lines"] > first["clean_invoice_lines"]
 
 
-def test_csv_header_names_the_columns():
-    names = schemas.SOURCE_COLUMNS
-    row = dict(zip(names, "500001 1 MUG 6 12/1/2010 2.55 17850 France".split()))  # made-up line
-    turned = "\r\n".join([",".join(names[::-1]), ",".join(row[c] for c in names[::-1])])
-    (record,) = landing.csv_records("made-up.csv", turned.encode())
-    assert [record[f"f{i}"] for i in range(8)] == list(row.values())
-    with pytest.raises(landing.MissingColumn, match="Country"):
-        landing.csv_records("made-up.csv", ",".join(names[:-1]).encode())
+def test_merge_rewrites_only_touched_buckets(spark, tmp_path):
+    folder = str(tmp_path)
+    customers = spark.range(5000).select(F.col("id").alias("CustomerID"), F.lit("a").alias("Segment"))
+    merge_table(customers, folder, "segments", ["CustomerID"])
+    change = spark.createDataFrame([(7, "b")], "CustomerID long, Segment string")
+    reader = open_table(spark, folder, "segments")
+    merged = merge_table(change, folder, "segments", ["CustomerID"])
+    versions = sorted((tmp_path / "segments").glob("version-*"))
+    assert [len(list(v.glob("_bucket=*"))) for v in versions] == [64, 1]
+    assert merged.columns == ["CustomerID", "Segment"] and merged.count() == 5000
+    assert merged.where("Segment = 'b'").collect() == change.collect()
+    assert reader.where("Segment = 'b'").isEmpty() and reader.count() == 5000
+    new = spark.createDataFrame([(None, "c"), (9999, "d")], change.schema)
+    assert merge_table(new, folder, "segments", ["CustomerID"]).count() == 5002
+    again = merge_table(new.withColumn("Segment", F.lit("e")), folder, "segments", ["CustomerID"])
+    assert again.count() == 5002 and again.where("Segment = 'e'").count() == 2
+    assert merge_table(new.limit(0), folder, "segments", ["CustomerID"]).count() == 5002
+
+
+def test_replaced_versions_are_removed_behind_open_readers(spark, tmp_path):
+    folder = str(tmp_path)
+    (tmp_path / "numbers" / "version-0-of-another-process").mkdir(parents=True)
+    for rows in range(1, 5):
+        replace_table(spark.range(rows), folder, "numbers")
+        if rows == 3:
+            reader = open_table(spark, folder, "numbers")
+    assert remove_replaced_versions(spark, folder, "numbers") == 2
+    assert reader.count() == 3 and open_table(spark, folder, "numbers").count() == 4
+    assert len(list((tmp_path / "numbers").iterdir())) == 3
+    merge_table(spark.range(100), folder, "merged", ["id"])
+    merge_table(spark.range(1), folder, "merged", ["id"])
+    assert remove_replaced_versions(spark, folder, "merged", keep=0) == 0
+    assert open_table(spark, folder, "merged").count() == 100
