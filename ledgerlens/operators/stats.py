@@ -12,8 +12,11 @@ from pyspark.sql import DataFrame, Window, functions as F
 
 from ledgerlens.operators.ranking import exact_quantiles
 from ledgerlens.schemas import RFM_METRICS
+from ledgerlens.session import materialize
 
 _DEC = "decimal(18,2)"
+# Beyond this many bandwidths a Gaussian term is zero in double precision.
+REACH = 39.0
 WEEKDAYS = ["Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday", "Sunday"]
 
 
@@ -99,26 +102,30 @@ def rfm_density_curves(rfm: DataFrame, points: int = 200) -> DataFrame:
     """Gaussian kernel density of each metric on ``points`` grid points from
     its minimum to its maximum, bandwidth h = sample sd x n^(-1/5).
 
-    Each customer's value contributes to every grid point, so the per-point
-    sums are computed inside each partition (the grid is a fixed 200-entry
-    array) and only 200 partial sums per metric and partition are shuffled;
-    no value list is collected anywhere.  A metric with h = 0 has no rows.
+    Equal values are counted first, and each different value only meets the grid
+    points where its term is above zero in double precision.  A metric with h = 0
+    has no rows.
     """
-    long = _long_metrics(rfm).filter(F.col("x").isNotNull())
-    stats = (long.groupBy("metric").agg(F.count(F.lit(1)).alias("n"), F.min("x").alias("a"),
-                                         F.max("x").alias("b"), F.stddev_samp("x").alias("sd"))
-             .withColumn("h", F.col("sd") * F.pow(F.col("n").cast("double"), F.lit(-0.2)))
-             .filter(F.col("h").isNotNull() & (F.col("h") > 0)))
-    grid = F.transform(F.sequence(F.lit(0), F.lit(points - 1)),
-                       lambda i: F.col("a") + (F.col("b") - F.col("a")) * i / F.lit(points - 1))
-    per_value = (long.join(F.broadcast(stats), "metric")
-                 .select("metric", "n", "h", F.posexplode(grid).alias("point_index", "gx"), "x"))
-    phi = F.exp(-0.5 * F.pow((F.col("gx") - F.col("x")) / F.col("h"), 2)) / F.lit(math.sqrt(2 * math.pi))
-    return (per_value.groupBy("metric", "point_index")
-            .agg(F.first("gx").alias("x"), F.sum(phi).alias("_s"), F.first("n").alias("n"),
-                 F.first("h").alias("h"))
-            .select("metric", F.col("point_index").cast("int"), "x",
-                    (F.col("_s") / (F.col("n") * F.col("h"))).alias("density"))
+    counts = _long_metrics(rfm).where("x is not null").groupBy("metric", "x").agg(F.count("*").alias("copies"))
+    counts = materialize(counts, "value-counts")
+    mean = F.sum(F.col("x") * F.col("copies")) / F.sum("copies")
+    spread = (counts.groupBy("metric").agg(F.sum("copies").alias("n"), F.min("x").alias("a"), F.max("x").alias("b"), mean.alias("mean")))
+    squares = F.sum(F.col("copies") * F.pow(F.col("x") - F.col("mean"), F.lit(2)))
+    stats = materialize(
+        counts.join(F.broadcast(spread), "metric").groupBy("metric", "n", "a", "b").agg(squares.alias("squares"))
+        .withColumn("h", F.sqrt(F.try_divide("squares", F.col("n") - 1)) * F.pow("n", F.lit(-0.2)))
+        .where("h > 0").withColumn("step", (F.col("b") - F.col("a")) / (points - 1)), "density-scales")  # three rows
+    reach = F.lit(REACH) * F.col("h")
+    first = F.greatest(F.lit(0), F.ceil((F.col("x") - reach - F.col("a")) / F.col("step")).cast("int"))
+    last = F.least(F.lit(points - 1), F.floor((F.col("x") + reach - F.col("a")) / F.col("step")).cast("int"))
+    at = F.col("a") + (F.col("b") - F.col("a")) * F.col("point_index") / F.lit(points - 1)
+    term = F.col("copies") * F.exp(-0.5 * F.pow((at - F.col("x")) / F.col("h"), F.lit(2)))
+    sums = (counts.join(F.broadcast(stats), "metric").withColumn("point_index", F.explode(F.sequence(first, last)))
+            .groupBy("metric", "point_index").agg(F.sum(term).alias("total")))
+    grid = stats.withColumn("point_index", F.explode(F.sequence(F.lit(0), F.lit(points - 1))))
+    return (grid.join(sums, ["metric", "point_index"], "left")
+            .select("metric", "point_index", at.alias("x"),
+                    (F.coalesce("total", F.lit(0.0)) / (F.col("n") * F.col("h") * math.sqrt(2 * math.pi))).alias("density"))
             .orderBy("metric", "point_index"))
 
 

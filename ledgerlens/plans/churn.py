@@ -19,11 +19,12 @@ def churn_run(spark: SparkSession, data_dir: str) -> churn.ChurnRun:
 
 
 def churn_prediction_job(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Replace the churn_predictions table in ``output_dir``, and the reports on
-    the test rows beside it, and return the predictions.  Without a folder
-    nothing is written."""
+    """Replace the churn_predictions table in ``output_dir``, with the split
+    (churn_split) and the reports on the test rows beside it, and return the
+    predictions.  Without a folder nothing is written."""
     out = churn.churn_predictions(churn_run(spark, data_dir))
     if output_dir:
+        stages.published(churn_train_test_split(spark, data_dir), output_dir, "churn_split")
         for name, report in churn_test_metrics(spark, data_dir).items():
             stages.published(report, output_dir, f"churn_{name}")
     return stages.published(out, output_dir, "churn_predictions")

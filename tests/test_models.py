@@ -5,7 +5,10 @@ import os
 import numpy as np
 import pytest
 
+from ledgerlens.operators.ml.churn import fit_logistic
+from ledgerlens.operators.ml.clustering import FEATURES, SCALED
 from ledgerlens.plans import churn, clustering, clv
+from ledgerlens.sources.tables import open_table
 
 
 @pytest.fixture(scope="module")
@@ -18,7 +21,7 @@ def _z(x):
     return (x - x.mean(0)) / np.where(sd > 0, sd, 1)
 
 
-def test_churn_logistic_matches_newton(spark, small):
+def test_churn_logistic_matches_newton(spark, small, tmp_path):
     run = churn.churn_run(spark, small)
     tr = run.labeled.filter("not in_test").toPandas()
     x = _z(tr[["F_Score", "M_Score", "Frequency", "Monetary"]].astype(float).to_numpy())
@@ -30,9 +33,11 @@ def test_churn_logistic_matches_newton(spark, small):
         g = a.T @ (p - y) + np.r_[0, w[1:]]
         h = (a.T * (p * (1 - p))) @ a + np.diag([0, 1, 1, 1, 1])
         w -= np.linalg.solve(h, g)
-    got = np.r_[run.fit.model.intercept, run.fit.model.coefficients.toArray()]
-    assert np.allclose(got, w, rtol=1e-4, atol=1e-5)
-    preds = churn.churn_prediction_job(spark, small).collect()
+    got = np.r_[run.fit.model.intercept, run.fit.model.coefficients]
+    assert np.allclose(got, w, rtol=1e-9, atol=1e-9)
+    preds = churn.churn_prediction_job(spark, small, str(tmp_path)).collect()
+    assert open_table(spark, str(tmp_path), "churn_split").exceptAll(churn.churn_train_test_split(spark, small)).isEmpty()
+    assert open_table(spark, str(tmp_path), "churn_predictions").count() == len(preds)
     assert all(0 <= r["Churn_Probability"] <= 1 and r["Churned_Predicted"] == int(r["Churn_Probability"] >= 0.5)
                for r in preds)
 
@@ -61,3 +66,42 @@ def test_kmeans_assignments_are_nearest_centre(spark, small):
     assert (nearest == pdf["KMeans_Cluster"].to_numpy()).all()
     sil = clustering.silhouette_sweep(spark, small).toPandas()
     assert sil["chosen"].sum() == 1 and sil.loc[sil["chosen"], "silhouette"].iloc[0] == sil["silhouette"].max()
+
+
+def test_inertia_and_reports_follow_from_the_points(spark, small, tmp_path):
+    sweep = clustering.fitted_sweep(spark, small)
+    pdf = sweep.assigned.toPandas()
+    points = pdf[SCALED].to_numpy()
+    for row in clustering.kmeans_sweep(spark, small).collect():
+        labels = pdf[f"c{row['k']}"].to_numpy()
+        centres = np.array([points[labels == c].mean(0) for c in range(row["k"])])
+        assert np.isclose(row["inertia"], ((points - centres[labels]) ** 2).sum(), rtol=1e-6)
+    clusters = clustering.kmeans_clustering_job(spark, small, str(tmp_path)).toPandas()
+    (summary,) = open_table(spark, str(tmp_path), "clustering_summary").collect()
+    assert summary["chosen_k"] == clusters["KMeans_Cluster"].nunique() and summary["segments"] == clusters["Segment"].nunique()
+    assert 2 <= summary["elbow_k"] <= 10 and -1 <= summary["adjusted_rand_index"] <= 1
+    profiles = clustering.cluster_profiles(spark, small).toPandas().set_index("KMeans_Cluster")
+    means = clusters.astype({c: float for c in FEATURES}).groupby("KMeans_Cluster")[FEATURES].mean()
+    assert np.allclose(profiles.loc[means.index, ["avg_recency", "avg_frequency", "avg_monetary"]], means)
+    crosstab = clustering.segment_cluster_crosstab(spark, small).toPandas()
+    assert crosstab["Customer_Count"].sum() == len(clusters)
+    assert len(crosstab) == summary["segments"] * summary["chosen_k"]
+    long = clustering.cluster_centers_long(spark, small).toPandas()
+    centres = long.pivot(index="Cluster", columns="Feature", values="Standardized_Mean")[FEATURES]
+    labels = pdf[f"c{summary['chosen_k']}"]
+    assert np.allclose(centres, pdf.groupby(labels)[SCALED].mean().to_numpy())
+
+
+def test_projection_keeps_most_variance(spark, small):
+    found = clustering.pca_projection(spark, small).toPandas()
+    points = clustering.fitted_sweep(spark, small).assigned.toPandas().set_index("CustomerID").loc[found["CustomerID"], SCALED].to_numpy()
+    values, axes = np.linalg.eigh(np.cov(points.T, bias=True))
+    for column, axis, value in zip(["PCA1", "PCA2"], axes.T[::-1], values[::-1]):
+        axis = axis * np.sign(axis[np.abs(axis).argmax()])
+        assert np.allclose(found[column], (points - points.mean(0)) @ axis, atol=1e-8)
+
+
+def test_logistic_fit_with_one_class_or_none(spark):
+    rows = spark.createDataFrame([(0.0, 1.0), (0.0, -1.0)], "label double, x double")
+    assert fit_logistic(rows, ["x"], "label").intercept == -np.inf
+    assert fit_logistic(rows.limit(0), ["x"], "label").intercept == 0
