@@ -59,6 +59,14 @@ def arrow_schema_of(schema: T.StructType) -> pa.Schema:
     return to_arrow_schema(schema)
 
 
+def set_aside(docs: DataFrame, *used: str) -> tuple[DataFrame, list[F.Column]]:
+    """The documents with all columns but ``used`` under neutral names, so that an
+    operator's own columns cannot clash with them, and what gives the names back."""
+    names = {c: c if c in used else f"_column_{i}" for i, c in enumerate(docs.columns)}
+    return (docs.select(*[F.col(f"`{c}`").alias(name) for c, name in names.items()]),
+            [F.col(name).alias(c) for c, name in names.items()])
+
+
 def texts_of(batch: pa.RecordBatch, column: str = "text") -> list[str]:
     """The column's strings, nulls read as empty texts."""
     return [t or "" for t in batch.column(column).to_pylist()]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import functools
 import html
 import re
+from collections import Counter
 from typing import NamedTuple
 
 import numpy as np
@@ -41,10 +42,16 @@ FIRM_NAMES = frozenset(
     "comment comments reply replies disqus respond".split())
 # Those that hold other articles' teasers.
 TEASER_NAMES = frozenset("related recommended".split())
+# Those that hold also for a few words within a paragraph.
+ADVERT_NAMES = frozenset("ad ads adv advert advertisement advertising sponsor sponsored promo".split())
 FIRM_ELEMENTS = frozenset("nav footer aside menu button".split())
-# Names of a page's layout or of an article's parts: "has-sidebar", "entry-header".
-_layout = re.compile(r"(?:has|with|no|without)-[a-z-]*|(?:entry|post|article|page|content|section)-+header[a-z_-]*"
+# Names of a page's layout or state or of an article's parts: "has-sidebar",
+# "comments-open", "entry-header".
+_layout = re.compile(r"(?:has|with|no|without)-[a-z-]*|[a-z-]*-(?:open|closed|free|enabled|disabled)|(?:entry|post|article|page|content|section)-+header[a-z_-]*"
                      r"|(?:content-sidebar|sidebar-content)[a-z_-]*")
+# A marked element with at least this share of a page's words, and at least this
+# many, holds the page itself if nothing else is left of it.
+WRAPPER_SHARE, WRAPPER_WORDS = 0.6, 50
 # How firmly text is marked as not the article's.
 LAYOUT, TEASER, FIRM = 1, 2, 3
 
@@ -63,6 +70,7 @@ class Block(NamedTuple):
     linked: int
     in_main: bool
     in_aside: bool
+    marked_by: int  # number of the outermost marked element around it, or 0
 
 
 def _named_mark(attributes: str) -> int | None:
@@ -98,22 +106,35 @@ def _inside(name: str, attributes: str, in_main: bool, mark: int) -> tuple[bool,
     return in_main, max(mark, named or 0)
 
 
-def text_blocks(page: str) -> list[Block]:
-    """The page's text blocks in order, white space in each turned into one space."""
+def _is_advert(attributes: str) -> bool:
+    """Whether an element within a paragraph is hidden or names itself an advert."""
+    return bool(_hidden.search(attributes)) or any(
+        ADVERT_NAMES.intersection(value.strip("\"'").lower().split()) for value in _naming.findall(attributes))
+
+
+def text_blocks(page: str, wrapper: int = 0) -> list[Block]:
+    """The page's text blocks in order, white space in each turned into one space.
+
+    The names of element number ``wrapper`` do not count.
+    """
     blocks: list[Block] = []
     parts: list[str] = []
-    linked = links = 0
-    stack: list[tuple[str, bool, int]] = [("", False, 0)]  # element, in main, mark
+    linked = links = elements = 0
+    paragraph = 0  # mark of the open paragraph
+    muted = ""  # open advert within a paragraph
+    stack: list[tuple[str, bool, int, int]] = [("", False, 0, 0)]  # element, in main, mark, marked by
+    opened: Counter[str] = Counter()
 
     def close_block():
-        nonlocal parts, linked
+        nonlocal parts, linked, paragraph, muted
         if parts and (text := " ".join("".join(parts).split())):
-            blocks.append(Block(text, text.count(" ") + 1, linked, stack[-1][1], stack[-1][2] > 0))
-        parts, linked = [], 0
+            _, in_main, mark, marked_by = stack[-1]
+            blocks.append(Block(text, text.count(" ") + 1, linked, in_main, max(mark, paragraph) > 0, marked_by))
+        parts, linked, paragraph, muted = [], 0, 0, ""
 
     def add(raw: str):
         nonlocal linked
-        if raw:
+        if raw and not muted:
             parts.append(text := html.unescape(raw) if "&" in raw else raw)
             if links:
                 linked += len(text.split())
@@ -140,17 +161,27 @@ def text_blocks(page: str) -> list[Block]:
         if name == "br":
             parts.append(" ")
         if name in INLINE:
+            if closing and name == muted:
+                muted = ""
+            elif attributes and not closing and not muted and name not in VOID and _is_advert(attributes):
+                muted = name
             continue
         close_block()
+        if name == "p" and attributes and not closing:
+            paragraph = _inside(name, attributes, False, 0)[1]
         if name in VOID or name == "p":
             continue
         if closing:
-            at = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
-            if at:
-                del stack[at:]
+            while opened[name]:  # a stray end tag closes nothing
+                last = stack.pop()[0]
+                opened[last] -= 1
+                if last == name:
+                    break
         else:
-            links = 0
-            stack.append((name, *_inside(name, attributes, *stack[-1][1:])))
+            links, elements = 0, elements + 1
+            in_main, mark = _inside(name, attributes, *stack[-1][1:3]) if elements != wrapper else stack[-1][1:3]
+            stack.append((name, in_main, mark, (stack[-1][3] or elements) if mark else 0))
+            opened[name] += 1
     close_block()
     return blocks
 
@@ -182,7 +213,12 @@ LABELLED_BLOCKS = np.array([
     (0, 0, 2, 0.0, 0, 0.0, 60, 0.0, 1), (0, 0, 4, 0.0, 2, 1.0, 80, 0.0, 1), (0, 0, 7, 0.0, 1, 1.0, 45, 0.1, 1),
     (0, 0, 1, 1.0, 1, 1.0, 1, 1.0, 0), (0, 0, 3, 1.0, 2, 1.0, 60, 0.0, 0), (0, 0, 4, 0.0, 3, 1.0, 2, 1.0, 0),
     (0, 0, 30, 0.9, 50, 0.0, 4, 1.0, 0), (0, 0, 5, 0.6, 70, 0.0, 2, 1.0, 0), (0, 0, 7, 0.0, 4, 1.0, 0, 0.0, 0),
-    (0, 0, 50, 0.8, 3, 1.0, 4, 1.0, 0), (0, 0, 3, 0.0, 4, 0.0, 2, 0.5, 0), (0, 0, 2, 1.0, 90, 0.0, 80, 0.0, 0),
+    (0, 0, 50, 0.8, 3, 1.0, 4, 1.0, 0), (0, 0, 3, 0.0, 4, 1.0, 2, 0.5, 0), (0, 0, 2, 1.0, 90, 0.0, 80, 0.0, 0),
+    # Short paragraphs, list items and table cells among each other.
+    (0, 0, 5, 0.0, 60, 0.0, 2, 0.0, 1), (0, 0, 2, 0.0, 5, 0.0, 2, 0.0, 1), (0, 0, 1, 0.0, 2, 0.0, 1, 0.0, 1),
+    (0, 0, 2, 0.0, 2, 0.0, 60, 0.0, 1), (0, 0, 3, 0.0, 70, 0.0, 1, 0.0, 1), (0, 0, 1, 0.0, 1, 0.0, 2, 0.0, 1),
+    (0, 0, 2, 0.0, 1, 0.0, 0, 0.0, 1), (0, 0, 4, 0.0, 60, 0.0, 0, 0.0, 1), (0, 0, 2, 0.0, 30, 0.0, 1, 1.0, 1),
+    (0, 0, 40, 0.0, 1, 1.0, 1, 0.0, 1), (0, 0, 60, 0.0, 2, 1.0, 3, 0.0, 1), (0, 0, 40, 0.0, 1, 0.0, 1, 1.0, 1),
 ])
 
 
@@ -218,9 +254,7 @@ def block_tree() -> Split | bool:
     return grow_tree(LABELLED_BLOCKS)
 
 
-def main_text(page: str | None) -> str:
-    """The page's main blocks, one a line; empty where there are none."""
-    blocks = text_blocks(page or "")
+def _main_blocks(blocks: list[Block]) -> list[str]:
     sizes = [(0, 0.0), *((b.words, b.linked / b.words) for b in blocks), (0, 0.0)]
     kept = []
     for i, block in enumerate(blocks):
@@ -230,6 +264,21 @@ def main_text(page: str | None) -> str:
             node = node.below if features[node.feature] < node.limit else node.above
         if node:
             kept.append(block.text)
+    return kept
+
+
+def main_text(page: str | None) -> str:
+    """The page's main blocks, one a line; empty where there are none."""
+    blocks = text_blocks(page or "")
+    kept = _main_blocks(blocks)
+    if not kept and blocks:
+        # Everything may lie in one element that is named after a part or is a form.
+        words: Counter[int] = Counter()
+        for block in blocks:
+            words[block.marked_by] += block.words - block.linked
+        wrapper, most = words.most_common(1)[0]
+        if wrapper and most >= max(WRAPPER_WORDS, WRAPPER_SHARE * words.total()):
+            kept = _main_blocks(text_blocks(page, wrapper))
     return "\n".join(kept)
 
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import map_batches, read_table, shuffle_partitions, texts_of
+from ledgerlens.llm.common import map_batches, read_table, set_aside, shuffle_partitions, texts_of
 from ledgerlens.session import materialize, ship_package
 
 WORDS = 5
@@ -349,10 +349,11 @@ def duplicate_groups(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame
 
 def without_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD) -> DataFrame:
     """One row of each group: one with the smallest doc_id, or a null one if there is no other."""
+    docs, own_names = set_aside(docs, "doc_id", "text")
     rows = _numbered(docs)
     first = _row_groups(rows, threshold).groupBy("group_row").agg(
         F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row")).alias("first"))
-    return rows.join(first.select("first._row"), "_row", "left_semi").select(*docs.columns)
+    return rows.join(first.select("first._row"), "_row", "left_semi").select(*own_names)
 
 
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:

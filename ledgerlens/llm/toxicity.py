@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import crc_fold, map_batches, read_table, texts_of
+from ledgerlens.llm.common import crc_fold, map_batches, read_table, set_aside, texts_of
 
 # Bounds of the training sample, in documents, and of the features kept.
 TOXIC_ROWS = 2_000
@@ -167,6 +167,12 @@ def score(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> Data
         *docs.schema, T.StructField("score", T.DoubleType()), T.StructField("predicted", T.IntegerType())]))
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
+    """The documents that the model does not find toxic, with all their own columns."""
+    docs, own_names = set_aside(docs, "text")
+    return score(docs, model, threshold).where("predicted = 0").select(*own_names)
+
+
 def held_out_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scores of all documents by a model that never saw a third of the labels."""
     docs = (read_table(spark, data_dir, "documents").select("doc_id", "text")

@@ -1,5 +1,7 @@
 """Main-text extraction from made-up pages."""
 
+import time
+
 from ledgerlens.llm.html_text import extract_text, main_text, text_blocks
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{margin:0}</style>
@@ -35,6 +37,39 @@ def test_layout_names_do_not_hide_the_article():
     assert main_text(f"<form id='page'><main><p>{words}</p></main></form>") == words
 
 
+def test_page_wide_wrappers_do_not_hide_the_article():
+    words = ("word " * 60).strip()
+    for around in ("class='comments-open'", "class='ad-free'", "class='page sidebar'"):
+        assert main_text(f"<div {around}><article><p>{words}</p><p>Short.</p></article></div>") == f"{words}\nShort."
+    for around in ("form", "form id='page' class='search'", "div class='widget social'"):
+        page = f"<{around}><nav><a href='/'>Home</a></nav><p>{words}</p><p>{words}</p><footer>&copy; nobody</footer></{around.split()[0]}>"
+        assert main_text(page) == f"{words}\n{words}", around
+    assert main_text("<div class='cookie-notice'><p>We use cookies on this site.</p></div>") == ""
+
+
+def test_short_blocks_of_pages_without_an_article_element():
+    """Twenty made-up pages: lists, tables and short paragraphs between long ones."""
+    words = ("word " * 40).strip()
+    for n in range(20):
+        short = [" ".join(["item"] * (1 + (n + i) % 4)) for i in range(1 + n % 5)]
+        tag = ("li", "td", "p", "dd")[n % 4]
+        middle = "".join(f"<{tag}>{text}</{tag}>" for text in short)
+        page = f"<div><a href='/'>Home</a></div><div><a href='/n'>News</a></div><div><p>{words}</p>{middle}<p>{words}</p></div><div><a href='/p'>Privacy</a></div>"
+        assert main_text(page) == "\n".join([words, *short, words]), n
+
+
+def test_adverts_and_hidden_text_within_an_article():
+    page = ("<article><p>One.<p class='ad'>Buy now.</p><p hidden>Not shown.</p><p>Two <span class='ad'>buy <b>now</b></span>and "
+            "<code class='comment'>three</code>.</p><p>Four <i class='ads'>unclosed</p><p>Five.</p></article>")
+    assert main_text(page) == "One.\nTwo and three.\nFour\nFive."
+
+
+def test_stray_end_tags_take_little_time():
+    start = time.monotonic()
+    page = "<article>" + "<div>" * 20_000 + "text" + "</section></li>" * 40_000
+    assert main_text(page) == "text" and time.monotonic() - start < 5
+
+
 def test_other_articles_and_comments_stay_out():
     words = ("word " * 60).strip()
     page = (f"<article><p>{words}</p></article><div class='related'><article><a href='/b'>Another title</a></article></div>"
