@@ -12,6 +12,9 @@ from ledgerlens.llm import near_duplicates, packing, quality_rules, surrogates,
 from ledgerlens.llm.common import read_table, tokenizer_file
 from ledgerlens.session import materialize
 
+# The session setting that holds the secret key of surrogates.
+KEY_SETTING = "spark.ledgerlens.surrogateKey"
+
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the current policy of quality rules keeps."""
@@ -21,7 +24,7 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that a model trained on the labelled ones does not find toxic."""
     model = toxicity.train(docs, read_table(spark, sf_dir, "labels"))
-    return toxicity.score(docs, model).where("predicted = 0").select(*docs.columns)
+    return toxicity.without_toxic(docs, model)
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -30,8 +33,8 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def without_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents with surrogates for personal data."""
-    return surrogates.pseudonymise(docs, key="corpus")
+    """Documents with surrogates for personal data, drawn by the session's secret key."""
+    return surrogates.pseudonymise(docs, key=spark.conf.get(KEY_SETTING, "corpus"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
