@@ -5,8 +5,10 @@ a Hilbert curve, which keeps near points near each other; several such curves
 make up for the places where one tears neighbours apart.  Spark sorts the
 curves by range and cuts them into windows of equal size.  A vector is compared
 exactly with all of its own and the neighbouring windows, and the best of all
-curves are merged.  Windows grow with the table: vectors without any clusters
-need the same share of each curve, however many there are.
+curves are merged.  How far to look along the curves is measured on the table
+itself: for a fixed number of queries the true neighbours are found, and windows
+reach as far as most of these lie.  Where vectors have clusters that is a small
+part of the table; without any it is the same share of it at every size.
 """
 
 from __future__ import annotations
@@ -20,16 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledgerlens.llm.common import map_batches, read_table, shuffle_partitions
+from ledgerlens.llm.common import map_batches, read_table, shuffle_partitions, usable_vector, vectors_of
 from ledgerlens.session import materialize
 
 CURVES = 16
 # Vectors in a window: at least and at most.
-WINDOW, LARGEST_WINDOW = 512, 8192
-# A vector is compared with at least this share of a curve on either side.  For
-# 25,000 to 300,000 normally distributed vectors of 64 dimensions, that finds
-# about 95% of the ten nearest.
-SHARE = 1 / 40
+SMALLEST_WINDOW, LARGEST_WINDOW = 64, 8192
+# Queries whose true neighbours are sought, and the share of these within reach.
+PILOTS, WITHIN_REACH = 100, 0.95
 DIMENSIONS, BITS = 6, 10
 
 
@@ -75,10 +75,38 @@ def _curve_keys(vectors: np.ndarray, centre: np.ndarray, spread: float) -> np.nd
     return np.stack(keys, axis=1)
 
 
-def window_size(rows: int) -> tuple[int, int]:
-    """Vectors in a window, and neighbouring windows on either side to compare."""
-    size = min(max(WINDOW, math.ceil(rows * SHARE)), LARGEST_WINDOW)
-    return size, max(1, math.ceil(rows * SHARE / size))
+def window_size(reach: int) -> tuple[int, int]:
+    """Vectors in a window, and neighbouring windows on either side to compare,
+    for neighbours up to ``reach`` places away."""
+    size = min(max(SMALLEST_WINDOW, math.ceil(reach / 2)), LARGEST_WINDOW)
+    return size, max(1, math.ceil(reach / size))
+
+
+def true_neighbours(members: DataFrame, pilots: list, k: int) -> list[tuple[int, int]]:
+    """Pairs of a pilot's and a near vector's vec_id, from one scan of all members."""
+    points = np.array([p["embedding"] for p in pilots], float, ndmin=2)
+    squares = (points ** 2).sum(axis=1)
+
+    def closest(batch):
+        data = vectors_of(batch.column("embedding")).astype(float)
+        distance = squares[:, None] + (data ** 2).sum(axis=1) - 2 * points @ data.T
+        best = np.argsort(distance, axis=1)[:, :k + 1]
+        return {"pilot": np.repeat(np.arange(len(pilots)), best.shape[1]), "vec_id": batch.column("vec_id").take(pa.array(best.ravel())),
+                "score": np.take_along_axis(distance, best, axis=1).ravel()}
+
+    found = map_batches(members.select("vec_id", "embedding"), closest, "pilot int, vec_id long, score double")
+    rank = F.row_number().over(Window.partitionBy("pilot").orderBy("score"))
+    near = found.withColumn("rank", rank).where(F.col("rank") <= k + 1).collect()
+    return [(pilots[r["pilot"]]["vec_id"], r["vec_id"]) for r in near if pilots[r["pilot"]]["vec_id"] != r["vec_id"]]
+
+
+def needed_reach(pairs: list[tuple[int, int]], places: dict[int, list[int]]) -> int:
+    """Places along the nearest curve within which most pairs lie.
+
+    ``places`` has each vector's place on every curve, one curve after the other.
+    """
+    apart = [np.abs(np.subtract(sorted(places[a]), sorted(places[b]))).min() for a, b in pairs]
+    return int(np.quantile(apart, WITHIN_REACH, method="higher")) if apart else 1
 
 
 def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame:
@@ -87,12 +115,12 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame:
     ``vectors`` has vec_id and embedding (arrays of one length); returns
     query_id, rank, vec_id, score (Euclidean distance in double precision),
     ties to the smaller vec_id.  Null, zero and non-finite vectors take no part.
+    Repeated rows count once, and an empty table gives no rows.
     """
     spark = vectors.sparkSession
-    usable = (F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-              & F.exists("embedding", lambda x: x != 0))
+    usable = usable_vector("embedding") & F.exists("embedding", lambda x: x != 0)
     rows = materialize(vectors.where(F.col("vec_id").isNotNull() & usable).select(
-        "vec_id", "embedding", is_query.alias("query")), "vectors")
+        "vec_id", "embedding", is_query.alias("query")).distinct(), "vectors")
     values = F.posexplode("embedding").alias("axis", "value")
     shape = (rows.select(values).groupBy("axis").agg(F.avg("value").alias("mean"), F.var_pop("value").alias("var"))
              .orderBy("axis").collect())  # one row a dimension
@@ -129,11 +157,18 @@ def nearest(vectors: DataFrame, is_query: F.Column, k: int = 10) -> DataFrame:
     placed = materialize(
         on_curves.repartitionByRange(shuffle_partitions(spark), "curve", "key", "vec_id")
         .sortWithinPartitions("curve", "key", "vec_id").mapInArrow(number, f"{fields}, part long, row long"), "curves")
-    size, reach = window_size(placed.count() // CURVES)
     sizes = placed.groupBy("part").agg(F.count("*").alias("n"))
     before = F.sum("n").over(Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1))
-    window = F.floor((F.coalesce("before", F.lit(0)) + F.col("row")) / size)
-    windows = placed.join(sizes.select("part", before.alias("before")), "part").withColumn("window", window)
+    placed = placed.join(sizes.select("part", before.alias("before")), "part").withColumn(
+        "place", F.coalesce("before", F.lit(0)) + F.col("row"))
+    pilots = members.where("searching").orderBy(F.xxhash64("vec_id"), "vec_id").limit(PILOTS).collect()
+    pairs = true_neighbours(members, pilots, k) if pilots else []
+    wanted = {vec_id for pair in pairs for vec_id in pair}  # a fixed number
+    places: dict[int, list[int]] = {}
+    for row in placed.where(F.col("vec_id").isin(wanted)).select("vec_id", "place").collect():
+        places.setdefault(row["vec_id"], []).append(row["place"])
+    size, reach = window_size(needed_reach(pairs, places))
+    windows = placed.withColumn("window", F.floor(F.col("place") / size))
     seekers = windows.where("searching").withColumn("window", F.explode(
         F.sequence(F.col("window") - reach, F.col("window") + reach))).withColumn("seeks", F.lit(True))
     together = windows.withColumn("seeks", F.lit(False)).unionByName(seekers).select("window", "vec_id", "embedding", "seeks")

@@ -90,9 +90,10 @@ def telling_slots(toxic: list[np.ndarray], unlabelled: list[np.ndarray], n: int)
 
 
 def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
-        steps: int = 400, rate: float = 0.1, decay: float = 1e-3) -> ToxicityModel:
+        steps: int = 400, rate: float = 0.1, decay: float = 0.25) -> ToxicityModel:
     """Minimise the non-negative positive-unlabelled risk with logistic loss.
 
+    The more toxic examples there are, the less weights are held back by ``decay``.
     Without toxic examples every text scores the prior.
     """
     prior = min(max(prior, 1e-4), 0.5)
@@ -111,7 +112,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float,
         clean_slope = slope(mixed, sigmoid(zu)) - prior * slope(positive, sigmoid(zp))
         toxic_slope = -prior * slope(positive, sigmoid(-zp))
         gradient = toxic_slope + clean_slope if clean_loss >= 0 else -clean_slope
-        gradient[:-1] += decay * prior * theta[:-1]
+        gradient[:-1] += decay / len(toxic) * prior * theta[:-1]
         mean = 0.9 * mean + 0.1 * gradient
         square = 0.999 * square + 0.001 * gradient**2
         theta -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.999**step)) + 1e-8)

@@ -46,10 +46,40 @@ def test_recall_stays_high_in_a_large_table(spark, tmp_path):
     assert len(found) == 100 and hits / 1000 >= 0.9, hits
 
 
-def test_windows_reach_the_same_share_of_any_table():
-    for rows in (0, 1, 2_000, 100_000, 10**6, 10**9):
-        size, reach = near.window_size(rows)
-        assert size * reach >= rows * near.SHARE and near.WINDOW <= size <= near.LARGEST_WINDOW and reach >= 1
+def test_clustered_vectors_are_compared_with_a_small_part(spark, tmp_path, monkeypatch):
+    """100,000 vectors in 2,000 clusters: under a tenth of the table for each query."""
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+    rng = np.random.default_rng(4)
+    data = (rng.normal(size=(2000, 64))[rng.integers(0, 2000, 100_000)] + 0.3 * rng.normal(size=(100_000, 64))).astype(np.float32)
+    pq.write_table(pa.table({"vec_id": np.arange(len(data)), "embedding": list(data)}), tmp_path / "embeddings.parquet")
+    chosen, window_size = [], near.window_size
+    monkeypatch.setattr(near, "window_size", lambda reach: chosen.append(window_size(reach)) or chosen[-1])
+    found = {}
+    for r in near.nearest(spark.read.parquet(str(tmp_path / "embeddings.parquet")), F.col("vec_id") % 1000 == 0).collect():
+        found.setdefault(r.query_id, set()).add(r.vec_id)
+    (size, reach), = chosen
+    assert near.CURVES * size * (2 * reach + 1) < len(data) / 10
+    hits = 0
+    for query, got in found.items():
+        distance = ((data - data[query]) ** 2).sum(axis=1)
+        distance[query] = np.inf
+        hits += len(got & set(np.argpartition(distance, 10)[:10].tolist()))
+    assert len(found) == 100 and hits / 1000 >= 0.9, hits
+
+
+def test_windows_cover_the_reach():
+    for needed in (1, 100, 5_000, 10**6):
+        size, reach = near.window_size(needed)
+        assert size * reach >= needed and near.SMALLEST_WINDOW <= size <= near.LARGEST_WINDOW
+
+
+def test_a_repeated_query_has_different_neighbours(spark):
+    rng = np.random.default_rng(1)
+    rows = [(i, rng.normal(size=4).tolist()) for i in range(50)]
+    vectors = spark.createDataFrame(rows + rows[:1], "vec_id long, embedding array<double>")
+    got = near.nearest(vectors, F.col("vec_id") == 0).collect()
+    assert len(got) == 10 and len({r.vec_id for r in got}) == 10
 
 
 def test_copies_ties_and_unusable_vectors(spark):
