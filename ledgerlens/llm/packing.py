@@ -19,13 +19,14 @@ from bisect import bisect_left, insort
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerlens.llm.common import (map_batches, read_table, texts_of, tokenizer_file, worker_copy)
 from ledgerlens.llm.tokens import WordEndEncoder
-from ledgerlens.session import materialize
+from ledgerlens.session import materialize, ship_package
 
 CAPACITY = 4096
 SIZES = 256
@@ -194,7 +195,19 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     spark = pieces.sparkSession
     pieces = pieces.drop("sequence_id", "offset")
     columns = pieces.columns
-    stored = materialize(pieces.withColumn("_part", F.spark_partition_id()), "token-pieces")
+    ship_package(spark)
+
+    def ranked_in_task(batches):
+        seen: Counter[int] = Counter()
+        for batch in batches:
+            ranks = []
+            for length in batch.column("length").to_pylist():
+                ranks.append(seen[length])
+                seen[length] += 1
+            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(ranks, pa.int64())], names=[*batch.schema.names, "_row"])
+
+    numbered = T.StructType([*pieces.schema, T.StructField("_part", T.IntegerType()), T.StructField("_row", T.LongType())])
+    stored = materialize(pieces.withColumn("_part", F.spark_partition_id()).mapInArrow(ranked_in_task, numbered), "token-pieces")
     # Ranks count up within a length and part, so one frequent length is no hot group.
     counts = materialize(stored.groupBy("length", "_part").agg(F.count("*").alias("_n")), "piece-lengths")
     histogram = {r.length: r.n for r in counts.groupBy("length").agg(F.sum("_n").alias("n")).collect()}
@@ -202,9 +215,7 @@ def pack(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     runs = runs[np.lexsort((runs[:, 1], runs[:, 0]))]
     before = Window.partitionBy("length").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select("length", "_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_before"))
-    within = Window.partitionBy("length", "_part").orderBy(*columns)
-    ranked = (stored.withColumn("_row", F.row_number().over(within) - 1)
-              .join(starts, ["length", "_part"])
+    ranked = (stored.join(starts, ["length", "_part"])
               .select(*columns, (F.col("_before") + F.col("_row")).alias("_rank")))
     shared = spark.sparkContext.broadcast(runs)
 
