@@ -28,23 +28,32 @@ from ledgerlens.operators.ranking import ROWS_PER_RANGE, weight_before
 QUANTILES = [Fraction(i, 5) for i in range(6)]
 
 
-def rfm_values(tx: DataFrame) -> DataFrame:
+def customer_totals(tx: DataFrame) -> DataFrame:
+    """Per customer: time of the last purchase, distinct non-null invoices and exact spend."""
+    return (tx.groupBy("CustomerID")
+            .agg(F.max("InvoiceDate").alias("LastPurchase"),
+                 F.countDistinct("InvoiceNo").alias("Frequency"),
+                 F.sum("TotalPrice").alias("Spend")))
+
+
+def values_of_totals(totals: DataFrame) -> DataFrame:
     """Per customer: Recency (days from the last purchase date to the anchor),
-    Frequency (distinct non-null invoices), Monetary (exact spend) and
-    LastPurchaseDate.  The anchor is the latest invoice date over all cleaned
-    lines plus one day, taken before customers with no spend are dropped."""
-    per_customer = (tx.groupBy("CustomerID")
-                    .agg(F.max("InvoiceDate").alias("_last_ts"),
-                         F.countDistinct("InvoiceNo").alias("Frequency"),
-                         F.sum("TotalPrice").alias("_spend")))
-    anchor = per_customer.select(F.date_add(F.max(F.to_date("_last_ts")), 1)).scalar()
-    return (per_customer
-            .filter((F.col("_spend") > 0) & F.col("CustomerID").isNotNull())
+    Frequency, Monetary (exact spend) and LastPurchaseDate.  The anchor is the
+    latest purchase date of all customers plus one day, taken before customers
+    with no spend are dropped."""
+    anchor = totals.select(F.date_add(F.max(F.to_date("LastPurchase")), 1)).scalar()
+    return (totals
+            .filter((F.col("Spend") > 0) & F.col("CustomerID").isNotNull())
             .select(F.col("CustomerID").cast("bigint"),
-                    F.datediff(anchor, F.to_date("_last_ts")).cast("int").alias("Recency"),
+                    F.datediff(anchor, F.to_date("LastPurchase")).cast("int").alias("Recency"),
                     F.col("Frequency").cast("bigint"),
-                    F.col("_spend").cast("decimal(18,2)").alias("Monetary"),
-                    F.to_date("_last_ts").alias("LastPurchaseDate")))
+                    F.col("Spend").cast("decimal(18,2)").alias("Monetary"),
+                    F.to_date("LastPurchase").alias("LastPurchaseDate")))
+
+
+def rfm_values(tx: DataFrame) -> DataFrame:
+    """Recency, frequency and spend of each customer, from cleaned lines."""
+    return values_of_totals(customer_totals(tx))
 
 
 @dataclass

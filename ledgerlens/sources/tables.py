@@ -13,7 +13,7 @@ from __future__ import annotations
 import time
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,31 @@ def replace_table(df: DataFrame, destination: str, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _bucket(keys: list[str]) -> Column:
+    return F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
+
+
+def stored_beside(rows: DataFrame, destination: str, name: str, keys: list[str]) -> DataFrame | None:
+    """The stored rows in the buckets that ``rows`` fall in by their ``keys``, or
+    all stored rows where the table has no buckets; None if there are none."""
+    parts = _current_parts(rows.sparkSession, destination, name)
+    touched = list(parts.values())
+    if parts and "" not in parts:
+        numbers = {str(row[0]) for row in rows.select(_bucket(keys)).distinct().collect()}  # at most BUCKETS
+        touched = [path for number, path in parts.items() if number in numbers]
+    return rows.sparkSession.read.parquet(*touched) if touched else None
+
+
+def rewrite_buckets(rows: DataFrame, destination: str, name: str, keys: list[str]) -> None:
+    """Make ``rows`` the whole contents of the buckets that they fall in by their
+    ``keys``.  A table without buckets is replaced.  Spark splits large buckets
+    into several files."""
+    parts = _current_parts(rows.sparkSession, destination, name)
+    kind = "-changes" if parts and "" not in parts else "-buckets"
+    (rows.withColumn("_bucket", _bucket(keys)).hint("rebalance", F.col("_bucket")).write.partitionBy("_bucket")
+     .parquet(_new_version(destination, name, kind)))
+
+
 def merge_table(changes: DataFrame, destination: str, name: str, keys: list[str]) -> DataFrame:
     """Put ``changes`` in the place of the rows with the same keys (nulls equal),
     and add those with new keys; returns the table as stored.
@@ -76,23 +101,14 @@ def merge_table(changes: DataFrame, destination: str, name: str, keys: list[str]
     table without buckets, or none at all, is written whole the first time.
     """
     spark = changes.sparkSession
-    bucket = F.pmod(F.xxhash64(*keys), F.lit(BUCKETS)).cast("int")
-    parts = _current_parts(spark, destination, name)
-    if not parts or "" in parts:
-        kind, touched = "-buckets", list(parts.values())
-    else:
-        kind = "-changes"
-        numbers = {str(row[0]) for row in changes.select(bucket).distinct().collect()}  # at most BUCKETS
-        if not numbers:
-            return open_table(spark, destination, name)
-        touched = [path for number, path in parts.items() if number in numbers]
-    merged = changes
-    if touched:
+    if table_exists(spark, destination, name) and changes.isEmpty():
+        return open_table(spark, destination, name)
+    merged, stored = changes, stored_beside(changes, destination, name, keys)
+    if stored is not None:
         same = [F.col(f"old.{key}").eqNullSafe(F.col(f"new.{key}")) for key in keys]
-        kept = spark.read.parquet(*touched).alias("old").join(changes.select(keys).alias("new"), same, "left_anti")
+        kept = stored.alias("old").join(changes.select(keys).alias("new"), same, "left_anti")
         merged = kept.select(changes.columns).unionByName(changes)
-    (merged.withColumn("_bucket", bucket).repartition("_bucket").write.partitionBy("_bucket")
-     .parquet(_new_version(destination, name, kind)))
+    rewrite_buckets(merged, destination, name, keys)
     return open_table(spark, destination, name)
 
 

@@ -6,12 +6,10 @@
   ``dropDuplicates`` keeps the keys in the RocksDB state store, so a copy that
   lands weeks later still adds nothing).  New distinct lines are appended to
   the cleaned table by the exactly-once file sink.
-* :func:`start_order_sums` -- reads the cleaned table as a stream and stores
-  each micro-batch as sums per customer, invoice and day.  No earlier line is
-  read again, however late a line lands.  A replayed micro-batch replaces its
-  own sums, so nothing is ever counted twice.
-* :func:`current_rfm_values` and :func:`current_daily_revenue` -- merge the
-  stored sums into the same tables as the batch jobs give.
+* :func:`start_summaries` -- reads the cleaned table as a stream and keeps the
+  tables ``rfm_values``, ``daily_revenue`` and ``monthly_revenue`` current.  Lines
+  are added to stored sums per order, so no earlier line is read again, however
+  late a line lands, and only touched customers, days and months are rewritten.
 
 Checkpoint folders are given by the caller and must be on shared storage.
 """
@@ -23,8 +21,14 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens import schemas
 from ledgerlens.operators.cleaning import clean_transactions
-from ledgerlens.operators.marts import daily_revenue_mart
-from ledgerlens.operators.rfm import rfm_values
+from ledgerlens.operators.marts import daily_revenue_mart, monthly_revenue_mart
+from ledgerlens.operators.rfm import customer_totals, values_of_totals
+from ledgerlens.sources.tables import (merge_table, open_table, remove_replaced_versions, replace_table,
+                                       rewrite_buckets, stored_beside, table_exists)
+
+# All tables that the summaries keep: stored sums and what is derived from them.
+SUMMARY_TABLES = ("customer_orders", "customer_totals", "rfm_values", "monthly_orders", "monthly_revenue",
+                  "daily_revenue")
 
 
 def read_cleaned_table(spark: SparkSession, path: str) -> DataFrame:
@@ -51,28 +55,70 @@ def start_incremental_clean(spark: SparkSession, source_dir: str, cleaned_path:
 
 
 def order_sums(lines: DataFrame) -> DataFrame:
-    """Spend and latest time per customer, invoice and day, under the names that
+    """Spend, units and latest time per customer, invoice and day, under the names that
     lines have, so that what sums up lines can sum these up as well."""
     return (lines.groupBy("CustomerID", "InvoiceNo", F.to_date("InvoiceDate").alias("day"))
-            .agg(F.max("InvoiceDate").alias("InvoiceDate"), F.sum("TotalPrice").alias("TotalPrice")))
-
-
-def start_order_sums(spark: SparkSession, cleaned_path: str, sums_path: str, checkpoint: str,
-                     available_now: bool = True) -> StreamingQuery:
-    """Store the sums of cleaned lines as they arrive."""
-    def store(batch: DataFrame, batch_id: int) -> None:
-        (order_sums(batch).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(sums_path))
-
+            .agg(F.max("InvoiceDate").alias("InvoiceDate"), F.sum("Quantity").alias("Quantity"),
+                 F.sum("TotalPrice").cast("decimal(38,2)").alias("TotalPrice")))
+
+
+def _add_orders(sums: DataFrame, destination: str, name: str, key: str, batch_id: int) -> DataFrame:
+    """Add the order sums of a micro-batch to the stored ones, which lie in buckets
+    by ``key``; returns all stored sums of the keys in the batch.
+
+    Sums remember the latest micro-batch in them, so one that is replayed after a
+    stop is not added twice.
+    """
+    stored = stored_beside(sums, destination, name, [key])
+    if stored is None or stored.where(F.col("batch") == batch_id).isEmpty():
+        new = sums.withColumn("batch", F.lit(batch_id).cast("bigint"))
+        both = new if stored is None else stored.unionByName(new)
+        merged = (both.groupBy("CustomerID", "InvoiceNo", "day", "month")
+                  .agg(F.max("InvoiceDate").alias("InvoiceDate"), F.sum("Quantity").alias("Quantity"),
+                       F.sum("TotalPrice").cast("decimal(38,2)").alias("TotalPrice"), F.max("batch").alias("batch")))
+        rewrite_buckets(merged, destination, name, [key])
+        stored = stored_beside(sums, destination, name, [key])
+    return _with_keys_of(stored, sums, key)
+
+
+def _with_keys_of(table: DataFrame, sums: DataFrame, key: str) -> DataFrame:
+    return table.join(sums.select(key).distinct(), key, "left_semi")
+
+
+def _update_rfm_values(changed: DataFrame, destination: str) -> None:
+    """Bring rfm_values up to date with the totals of changed customers.
+
+    A new latest day changes the recency of everybody, so the table is then
+    derived anew from the stored totals, one row for each customer.
+    """
+    spark = changed.sparkSession
+    values = values_of_totals(merge_table(changed, destination, "customer_totals", ["CustomerID"]))
+    anchor = F.max(F.date_add("LastPurchaseDate", F.col("Recency")))
+    if (table_exists(spark, destination, "rfm_values")
+            and open_table(spark, destination, "rfm_values").agg(anchor).first() == values.agg(anchor).first()):
+        merge_table(_with_keys_of(values, changed, "CustomerID"), destination, "rfm_values", ["CustomerID"])
+    else:
+        replace_table(values, destination, "rfm_values")
+
+
+def update_summaries(lines: DataFrame, destination: str, batch_id: int) -> None:
+    """Add one micro-batch of cleaned lines to the tables of the destination."""
+    sums = order_sums(lines).withColumn("month", F.trunc("day", "month")).persist()
+    if not sums.isEmpty():
+        orders = _add_orders(sums, destination, "customer_orders", "CustomerID", batch_id)
+        _update_rfm_values(customer_totals(orders), destination)
+        orders = _add_orders(sums, destination, "monthly_orders", "month", batch_id)
+        merge_table(monthly_revenue_mart(orders), destination, "monthly_revenue", ["Year", "Month"])
+        merge_table(daily_revenue_mart(_with_keys_of(orders, sums, "day")), destination, "daily_revenue", ["Date"])
+        for name in SUMMARY_TABLES:
+            remove_replaced_versions(lines.sparkSession, destination, name)
+    sums.unpersist()
+
+
+def start_summaries(spark: SparkSession, cleaned_path: str, destination: str, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Keep the tables of the destination current as cleaned lines arrive.  The
+    destination belongs to the checkpoint: a new checkpoint needs a new one."""
     lines = spark.readStream.schema(schemas.TRANSACTIONS).parquet(cleaned_path)
-    return _start(lines.writeStream.foreachBatch(store), checkpoint, available_now)
-
-
-def current_rfm_values(spark: SparkSession, sums_path: str) -> DataFrame:
-    """The rfm_values table as of the last stored micro-batch."""
-    return rfm_values(spark.read.parquet(sums_path))
-
-
-def current_daily_revenue(spark: SparkSession, sums_path: str) -> DataFrame:
-    """Revenue and orders per day as of the last stored micro-batch."""
-    return daily_revenue_mart(spark.read.parquet(sums_path))
+    return _start(lines.writeStream.foreachBatch(lambda batch, at: update_summaries(batch, destination, at)),
+                  checkpoint, available_now)

@@ -1,32 +1,49 @@
-"""Streams end with the tables of the batch jobs, also after a restart and late lines."""
+"""Streams keep the tables of the batch jobs current, also after a restart and late lines."""
 
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import clean_transactions
-from ledgerlens.operators.marts import daily_revenue_mart
+from ledgerlens.operators.marts import daily_revenue_mart, monthly_revenue_mart
 from ledgerlens.operators.rfm import rfm_values
 from ledgerlens.sources.invoice_lines import read_invoice_lines
+from ledgerlens.sources.tables import open_table
 from ledgerlens.streaming import jobs
 
 
+def check(spark, tables, lines):
+    for name, build in [("rfm_values", rfm_values), ("daily_revenue", daily_revenue_mart),
+                        ("monthly_revenue", monthly_revenue_mart)]:
+        got, expected = open_table(spark, tables, name), build(lines)
+        assert got.columns == expected.columns
+        assert got.count() == expected.count() and got.exceptAll(expected).isEmpty(), name
+
+
 def test_late_lines_after_a_restart(spark, data_root, tmp_path):
     raw = read_invoice_lines(spark, f"{data_root}/sf0.001/invoice_lines.parquet")
-    landing, cleaned, sums = (f"{tmp_path}/{name}" for name in ("landing", "cleaned", "sums"))
+    landing, cleaned, tables = (f"{tmp_path}/{name}" for name in ("landing", "cleaned", "tables"))
 
     def deliver(lines):
         lines.write.mode("append").parquet(landing)
         jobs.start_incremental_clean(spark, landing, cleaned, f"{tmp_path}/clean").awaitTermination()
-        jobs.start_order_sums(spark, cleaned, sums, f"{tmp_path}/sum").awaitTermination()
+        jobs.start_summaries(spark, cleaned, tables, f"{tmp_path}/sum").awaitTermination()
 
     one = clean_transactions(raw).groupBy("CustomerID").count().orderBy("count").first()[0]
     late = F.coalesce(F.col("CustomerID").startswith(str(one)), F.lit(False))
     deliver(raw.where(~late))
-    before = spark.read.parquet(sums).count()
     deliver(raw.where(late).unionByName(raw.limit(500)))
     batch = clean_transactions(raw)
-    for got, expected in [(jobs.read_cleaned_table(spark, cleaned), batch),
-                          (jobs.current_rfm_values(spark, sums), rfm_values(batch)),
-                          (jobs.current_daily_revenue(spark, sums), daily_revenue_mart(batch))]:
-        assert got.count() == expected.count() and got.exceptAll(expected).isEmpty()
-    # The second delivery stored the sums of its one new customer only.
-    assert spark.read.parquet(sums).count() - before == jobs.order_sums(batch.where(F.col("CustomerID") == one)).count()
+    assert jobs.read_cleaned_table(spark, cleaned).exceptAll(batch).isEmpty()
+    check(spark, tables, batch)
+
+
+def test_a_late_line_rewrites_its_month_only(spark, data_root, tmp_path):
+    lines = clean_transactions(read_invoice_lines(spark, f"{data_root}/sf0.001/invoice_lines.parquet"))
+    tables = str(tmp_path)
+    first = lines.orderBy("InvoiceDate", "InvoiceNo", "StockCode").limit(1)
+    jobs.update_summaries(lines.exceptAll(first), tables, 0)
+    jobs.update_summaries(first, tables, 1)
+    jobs.update_summaries(first, tables, 1)  # replayed after a stop
+    check(spark, tables, lines)
+    for name in ("monthly_orders", "monthly_revenue", "daily_revenue"):
+        newest = max((tmp_path / name).glob("version-*"))
+        assert len(list(newest.glob("_bucket=*"))) == 1
