@@ -10,7 +10,7 @@ import math
 
 from pyspark.sql import DataFrame, Window, functions as F
 
-from ledgerlens.operators.ranking import exact_quantiles
+from ledgerlens.operators.ranking import ROWS_PER_RANGE, exact_quantiles, running_totals
 from ledgerlens.schemas import RFM_METRICS
 from ledgerlens.session import materialize
 
@@ -204,3 +204,29 @@ def top_customers_by_monetary(seg: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` customers with the highest spend, ties by CustomerID."""
     return (seg.select("CustomerID", "Monetary", "Segment")
             .orderBy(F.desc("Monetary"), F.asc("CustomerID")).limit(n))
+
+
+def revenue_concentration(customers: DataFrame, rows_per_range: int = ROWS_PER_RANGE) -> DataFrame:
+    """Customers, revenue, its share and the lowest spend among the top 1% to 100%
+    of customers by spend; no rows without customers.
+
+    Customers with equal spend are counted first.  From the customers and cents
+    ahead of each value follows which percentages end within it.
+    """
+    values = materialize(customers.groupBy("Monetary").agg(F.count("*").alias("_n"))
+                         .withColumn("_key", -F.col("Monetary"))
+                         .withColumn("_cents", (F.col("Monetary") * 100).cast("bigint")), "spend-counts")
+    placed = running_totals(values, ["_key"], {"_before": F.col("_n"), "_spent": F.col("_n") * F.col("_cents")},
+                            rows_per_range)
+    totals = values.agg(F.sum("_n").alias("_all"), F.sum(F.col("_n") * F.col("_cents")).alias("_total"))
+    ends = (placed.crossJoin(F.broadcast(totals))  # one row
+            .withColumn("_first", F.expr("100 * _before div _all + 1"))
+            .withColumn("_last", F.expr("100 * (_before + _n) div _all"))
+            .where("_first <= _last")
+            .withColumn("Top_Percent", F.explode(F.sequence("_first", "_last")))
+            .withColumn("Customer_Count", F.expr("(_all * Top_Percent + 99) div 100"))
+            .withColumn("_cents", F.expr("_spent + (Customer_Count - _before) * _cents")))
+    return ends.select(F.col("Top_Percent").cast("int"), "Customer_Count",
+                       F.expr("cast(cast(_cents as decimal(20,0)) * 0.01 as decimal(18,2))").alias("Revenue"),
+                       (F.col("_cents") / F.col("_total")).alias("Revenue_Share"),
+                       F.col("Monetary").alias("Lowest_Spend")).orderBy("Top_Percent")

@@ -177,6 +177,10 @@ def monetary_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.monetary_box_stats(stages.segments(spark, data_dir))
 
 
+def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stats.revenue_concentration(stages.customers(spark, data_dir))
+
+
 def rfm_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.correlation_matrix(stages.segments(spark, data_dir))
 

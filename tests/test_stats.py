@@ -1,12 +1,13 @@
 """Histogram and density tables compared with brute-force NumPy versions."""
 
 import os
+from decimal import Decimal
 
 import numpy as np
 import pytest
 
 from ledgerlens.operators.approx import approx_quintile_edges
-from ledgerlens.operators.stats import rfm_density_curves, rfm_histograms
+from ledgerlens.operators.stats import revenue_concentration, rfm_density_curves, rfm_histograms
 from ledgerlens.plans import stages
 
 
@@ -62,3 +63,15 @@ def test_approx_edges_within_rank_error(customers):
             target = row["q"] * n
             assert row["value"] in x
             assert lo - 0.01 * n - 1 <= target <= hi + 0.01 * n + 1
+
+
+@pytest.mark.parametrize("spends", [[], [7], [5, 5, 1], [900, 3, 3, 3, 3] * 61])
+def test_revenue_concentration_matches_sorted_customers(spark, spends):
+    rows = [(Decimal(spend) / 4,) for spend in spends]
+    customers = spark.createDataFrame(rows, "Monetary decimal(18,2)")
+    ranked = sorted((row[0] for row in rows), reverse=True)
+    expected = []
+    for percent in range(1, 101 if ranked else 1):
+        top = ranked[:-(-len(ranked) * percent // 100)]
+        expected.append((percent, len(top), sum(top), pytest.approx(float(sum(top) / sum(ranked))), top[-1]))
+    assert [tuple(row) for row in revenue_concentration(customers, rows_per_range=1).collect()] == expected
