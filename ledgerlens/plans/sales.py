@@ -40,6 +40,12 @@ def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.products_bought_together(stages.stored_cleaned_lines(spark, data_dir))
 
 
+def next_product_offers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What to offer each customer next, by what others bought together."""
+    tx = stages.stored_cleaned_lines(spark, data_dir)
+    return sales.next_product_offers(tx, materialize(sales.products_bought_together(tx), "product-pairs"))
+
+
 def customer_repeat_interval_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return movement.repeat_intervals(stages.stored_cleaned_lines(spark, data_dir), stages.segments(spark, data_dir))
 

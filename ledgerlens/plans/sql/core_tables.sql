@@ -10,7 +10,7 @@ parsed AS (
                 THEN strptime(InvoiceDate, '%Y-%m-%d %H:%M:%S') END AS InvoiceDate,
          UnitPrice,
          CAST(CAST(trim(CustomerID) AS DECIMAL(38,6)) AS BIGINT) AS CustomerID,
-         Country
+         Country, loaded_at
   FROM invoice_lines
   WHERE CustomerID IS NOT NULL
     AND NOT coalesce(starts_with(InvoiceNo, 'C'), false)
