@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import (drop_cancelled, drop_missing_customer, drop_non_positive,
-                                           normalize_types, with_total_price)
+                                           equal_lines_together, normalize_types, with_total_price)
 from ledgerlens.operators.rfm import values_of_totals
 from ledgerlens.schemas import SOURCE_COLUMNS
 
@@ -24,7 +24,7 @@ def _month(time: Column | str) -> Column:
 def lines_with_arrival(raw: DataFrame) -> DataFrame:
     """Cleaned lines, each with the time at which it first arrived (``Known_At``)."""
     usable = (raw.select(*SOURCE_COLUMNS, "loaded_at").transform(drop_missing_customer).transform(drop_cancelled)
-              .transform(drop_non_positive).transform(normalize_types))
+              .transform(drop_non_positive).transform(normalize_types).transform(equal_lines_together))
     return (usable.groupBy(*SOURCE_COLUMNS).agg(F.min("loaded_at").alias("Known_At"))
             .transform(with_total_price))
 

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledgerlens.operators.cleaning import clean_transactions, data_quality_summary
+from ledgerlens.operators.history import lines_with_arrival
 from ledgerlens.operators.ml.clv import customer_behaviour
 from ledgerlens.operators.reports import retention_cohorts, returning_vs_one_time
 from ledgerlens.operators.rfm import rfm_values
@@ -44,6 +45,13 @@ def test_clean_counts_and_idempotence(raw):
     assert sorted(map(tuple, again.collect())) == sorted(map(tuple, tx.collect()))
 
 
+@pytest.mark.parametrize("clean", [clean_transactions, lines_with_arrival])
+def test_no_repeats_are_looked_for_before_equal_lines_are_together(raw, clean, capsys):
+    clean(raw).explain()
+    plan = capsys.readouterr().out
+    assert "Aggregate" in plan.split("Exchange")[0] and "Aggregate" not in plan.split("Exchange", 1)[1]
+
+
 def test_rfm_values(raw):
     rows = {r["CustomerID"]: r for r in rfm_values(clean_transactions(raw)).collect()}
     assert set(rows) == {1, 2, 3}
