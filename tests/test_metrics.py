@@ -2,11 +2,12 @@
 
 import math
 
+import numpy as np
 import pytest
 
 from ledgerlens.operators.ml import metrics
 from ledgerlens.operators.ml.churn import churn_labels
-from ledgerlens.operators.ml.clustering import adjusted_rand_index, silhouette_sweep
+from ledgerlens.operators.ml.clustering import SCALED, adjusted_rand_index, block_count, silhouette_sweep
 from ledgerlens.operators.ml.clv import clv_tiers
 from ledgerlens.operators.ml.prep import allocate_test_rows, split_train_test
 
@@ -62,6 +63,30 @@ def test_silhouette_small(spark):
         assert row["silhouette"] == pytest.approx(47 / 63)
 
 
+def test_silhouette_equals_all_pairs(spark):
+    """Several tiles and blocks, points that occur twice, and two values of k (made-up points)."""
+    points = np.random.default_rng(5).normal(size=(700, 3)).round(2)
+    points = np.vstack([points, points[:50]])
+    labels = {2: (points[:, 0] > 0).astype(int), 3: np.digitize(points[:, 1], [-0.5, 0.5])}
+    rows = [(*map(float, p), int(a), int(b)) for p, a, b in zip(points, labels[2], labels[3])]
+    df = spark.createDataFrame(rows, ", ".join(f"{c} double" for c in SCALED) + ", c2 int, c3 int")
+    distance = np.sqrt(((points[:, None] - points) ** 2).sum(-1))
+    for block_rows in (200, 1000):
+        got = {r["k"]: r["silhouette"] for r in silhouette_sweep(df, ks=[2, 3], block_rows=block_rows).collect()}
+        for k, label in labels.items():
+            sums = np.stack([distance[:, label == c].sum(1) for c in range(k)], 1)
+            sizes, own = np.bincount(label), np.eye(k, dtype=bool)[label]
+            a = sums[own] / (sizes[label] - 1)
+            b = np.where(own, np.inf, sums / sizes).min(1)
+            assert got[k] == pytest.approx(((b - a) / np.maximum(a, b)).mean(), rel=1e-9)
+
+
+def test_silhouette_blocks_do_not_multiply_with_points():
+    assert block_count(100, cores=12) == 1
+    assert block_count(100_000, cores=12) == block_count(1_000_000, cores=12) == 9
+    assert block_count(10_000_000, cores=12) == 40
+
+
 def test_adjusted_rand_index(spark):
     df = spark.createDataFrame([("a", 0), ("a", 0), ("b", 1), ("b", 2)], "Segment string, KMeans_Cluster int")
     assert adjusted_rand_index(df).first()[0] == pytest.approx(4 / 7)
