@@ -47,6 +47,8 @@ def start_incremental_clean(spark: SparkSession, source_dir: str, cleaned_path:
     """Start the cleaning stream from ``source_dir`` into ``cleaned_path``."""
     spark.conf.set("spark.sql.streaming.stateStore.providerClass",
                    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+    # Counting the stored lines would look up every new line once more.
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
     reader = spark.readStream.schema(schemas.INVOICE_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
