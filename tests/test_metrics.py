@@ -81,6 +81,14 @@ def test_silhouette_equals_all_pairs(spark):
             assert got[k] == pytest.approx(((b - a) / np.maximum(a, b)).mean(), rel=1e-9)
 
 
+def test_silhouette_of_close_points_far_from_the_centre(spark):
+    """Two pairs of neighbours, far from the mean of all points (made-up points)."""
+    df = spark.createDataFrame([(300.0, 0.0, 0.0, 0), (300.5, 0.0, 0.0, 0), (300.0, 2.0, 0.0, 1), (300.5, 2.0, 0.0, 1)],
+                               ", ".join(f"{c} double" for c in SCALED) + ", c2 int")
+    others = (2 + math.hypot(0.5, 2)) / 2
+    assert silhouette_sweep(df, ks=[2]).first()["silhouette"] == pytest.approx((others - 0.5) / others, rel=1e-9)
+
+
 def test_silhouette_blocks_do_not_multiply_with_points():
     assert block_count(100, cores=12) == 1
     assert block_count(100_000, cores=12) == block_count(1_000_000, cores=12) == 9
