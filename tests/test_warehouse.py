@@ -29,3 +29,17 @@ def test_export_folder_holds_what_was_reported(spark, data_root, tmp_path):
     assert len(written) == 7
     for name, rows in written.items():
         assert spark.read.option("header", True).option("multiLine", True).csv(f"{out}/{name}").count() == rows
+
+
+def counting(df, reads):
+    """The same rows; ``reads`` grows by one whenever one of them is computed."""
+    def read(_):
+        reads.add(1)
+        return True
+    return df.where(F.udf(read, "boolean")("id"))
+
+
+def test_tables_are_computed_once_to_be_written(spark, tmp_path):
+    reads = spark.sparkContext.accumulator(0)
+    written = warehouse.write_named_tables({"ids": counting(spark.range(50), reads)}, f"{tmp_path}/out").first()
+    assert (written.table_name, written.rows, reads.value) == ("ids", 50, 50)
