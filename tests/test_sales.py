@@ -10,6 +10,7 @@ from ledgerlens.operators.marts import sample_transactions
 from ledgerlens.operators.ml.forecast import next_day, snapshot
 from ledgerlens.operators.movement import segment_migration
 from ledgerlens.operators.ranking import exact_quantiles
+from ledgerlens.operators.sales import next_product_offers
 from ledgerlens.plans import reporting, sales, stages
 
 
@@ -60,3 +61,14 @@ def test_forecast_learns_from_earlier_data(spark, small):
     expected = ((now - mean) / sd).to_numpy() @ weights + y.mean()
     got = sales.next_quarter_spend_forecast(spark, small).toPandas().set_index("CustomerID")["Predicted_Spend"]
     assert np.allclose(got.reindex(now.index), expected)
+
+
+def test_offers_are_chosen_where_purchases_lie(spark):
+    """Customer 1 lacks c and d, customer 2 has only d, and x is in no pair (made-up purchases)."""
+    tx = spark.createDataFrame([(1, "a"), (1, "b"), (1, "b"), (1, "x"), (2, "d"), (3, "x"), (3, None)],
+                               "CustomerID bigint, StockCode string")
+    pairs = spark.createDataFrame([("a", "b", 0.9, 0.9), ("a", "c", 0.5, 0.1), ("b", "c", 0.5, 0.2), ("b", "d", 0.5, 0.7)],
+                                  "Product_A string, Product_B string, Confidence_A_To_B double, Confidence_B_To_A double")
+    offers = next_product_offers(tx, pairs)
+    assert offers._jdf.queryExecution().executedPlan().toString().count("Exchange hashpartitioning") <= 1
+    assert sorted(map(tuple, offers.collect())) == [(1, 1, "c", 0.5, "a"), (1, 2, "d", 0.5, "b"), (2, 1, "b", 0.7, "d")]
