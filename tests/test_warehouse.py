@@ -5,7 +5,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from ledgerlens.operators.marts import sample_transactions
 from ledgerlens.plans import loading, stages
+from ledgerlens.schemas import SOURCE_COLUMNS
 from ledgerlens.sources import warehouse
 
 
@@ -43,3 +45,10 @@ def test_tables_are_computed_once_to_be_written(spark, tmp_path):
     reads = spark.sparkContext.accumulator(0)
     written = warehouse.write_named_tables({"ids": counting(spark.range(50), reads)}, f"{tmp_path}/out").first()
     assert (written.table_name, written.rows, reads.value) == ("ids", 50, 50)
+
+
+def test_sampled_lines_are_computed_once(spark):
+    reads = spark.sparkContext.accumulator(0)
+    lines = spark.range(3000).select("id", *[F.col("id").cast("string").alias(c) for c in [*SOURCE_COLUMNS, "TotalPrice"]])
+    assert len(sample_transactions(counting(lines, reads), n=100).collect()) == 100
+    assert reads.value < 3000 + 250  # all lines to count them, then the about 170 that the hash lets through
