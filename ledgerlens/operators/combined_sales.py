@@ -7,6 +7,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerlens.session import materialize
+
 _DEC = "decimal(18,2)"
 
 
@@ -19,12 +21,18 @@ def tagged(sources: dict[str, DataFrame]) -> DataFrame:
 
 def one_source_per_invoice(lines: DataFrame) -> DataFrame:
     """Each invoice whole from the first source that has it.  Lines without an
-    invoice number cannot be compared and are all kept."""
-    first = (lines.where("InvoiceNo is not null").groupBy(F.col("InvoiceNo").alias("_invoice"))
-             .agg(F.min("rank").alias("_first")))
-    numbered = (lines.where("InvoiceNo is not null").join(first, F.col("InvoiceNo") == F.col("_invoice"))
-                .where("rank = _first"))
-    return numbered.select(*lines.columns).unionByName(lines.where("InvoiceNo is null")).drop("rank")
+    invoice number cannot be compared and are all kept.
+
+    The first source is kept as it is.  Lines of the others are compared with the
+    invoices that several sources have; these are stored first, so that Spark knows
+    their size and moves no lines where they are few.
+    """
+    shared = materialize(lines.where("InvoiceNo is not null").groupBy(F.col("InvoiceNo").alias("_invoice"))
+                         .agg(F.min("rank").alias("_first"), F.max("rank").alias("_last")).where("_first < _last"),
+                         "shared-invoices")
+    had_before = (F.col("InvoiceNo") == F.col("_invoice")) & (F.col("rank") > F.col("_first"))
+    later = lines.where("rank > 0").join(shared, had_before, "left_anti")
+    return lines.where("rank = 0").unionByName(later).drop("rank")
 
 
 def source_report(lines: DataFrame, history: DataFrame, names: list[str]) -> DataFrame:

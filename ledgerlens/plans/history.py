@@ -101,7 +101,8 @@ def segments_from_all_sources(spark: SparkSession, data_dir: str, destination: s
                 .withColumn("TotalPrice", F.coalesce(F.col("TotalPrice").cast("decimal(18,2)"), F.lit(0).cast("decimal(18,2)"))))
     files = clean_transactions(landing.typed_lines(landing.parsed_records(stages.landing_files(spark, data_dir))))
     feed = stages.stored_cleaned_lines(spark, data_dir)
-    lines = materialize(combined_sales.tagged(dict(zip(SOURCES, [feed, files, database]))), "lines-of-all-sources")
+    lines = combined_sales.tagged(dict(zip(SOURCES, [feed, materialize(files, "lines-of-files"),
+                                                     materialize(database, "lines-of-database")])))
     sales = replace_table(combined_sales.one_source_per_invoice(lines), destination, "sales_history")
     replace_table(combined_sales.source_report(lines, sales, SOURCES), destination, "sales_sources")
     values = materialize(rfm_values(sales).where("LastPurchaseDate is not null"), "all-sales-values")

@@ -107,3 +107,11 @@ def test_each_invoice_comes_from_the_first_source_that_has_it(spark):
     assert sorted(map(tuple, combined_sales.source_report(every, kept, names).collect())) == [
         ("Database", 2, 1, 1), ("Feed", 2, 1, 1), ("Files", 1, 1, 2)]
     assert sorted(map(tuple, combined_sales.spend_by_source(kept, names).collect())) == [(1, 4, 0, 4), (2, 0, 2, 0)]
+
+
+def test_lines_of_the_first_source_are_not_moved(spark):
+    lines = spark.range(20).select(F.col("id").cast("string").alias("InvoiceNo"), F.lit(1).alias("CustomerID"))
+    kept = combined_sales.one_source_per_invoice(combined_sales.tagged({"Feed": lines, "Files": lines}))
+    feed = kept.where("Source = 'Feed'")
+    assert feed.count() == kept.count() == 20
+    assert "Exchange" not in feed._jdf.queryExecution().executedPlan().toString()
