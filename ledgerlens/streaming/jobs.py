@@ -2,10 +2,11 @@
 
 * :func:`start_incremental_clean` -- raw lines stream in (a folder that
   deliveries are dropped into); they are cleaned exactly like the batch job
-  and de-duplicated against *every* line seen before (the streaming
-  ``dropDuplicates`` keeps the keys in the RocksDB state store, so a copy that
-  lands weeks later still adds nothing).  New distinct lines are appended to
-  the cleaned table by the exactly-once file sink.
+  and compared with *every* line stored before, so a copy that lands weeks later
+  still adds nothing.  The cleaned table itself is what the stream remembers: it is
+  split by month of sale, and equal lines lie in the same month, so a delivery is
+  compared with the months that it has lines of.  New distinct lines are added to
+  the table exactly once, also when a micro-batch is repeated after a stop.
 * :func:`start_summaries` -- reads the cleaned table as a stream and keeps the
   tables ``rfm_values``, ``daily_revenue`` and ``monthly_revenue`` current.  Lines
   are added to stored sums per order, so no earlier line is read again, however
@@ -16,15 +17,17 @@ Checkpoint folders are given by the caller and must be on shared storage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, functions as F
+from pyspark.sql import Column, DataFrame, SparkSession, functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from ledgerlens import schemas
-from ledgerlens.operators.cleaning import clean_transactions
+from ledgerlens.functions.parsing import parse_invoice_date_or_null
+from ledgerlens.operators.cleaning import equal_lines_together, usable_lines, with_total_price
 from ledgerlens.operators.marts import daily_revenue_mart, monthly_revenue_mart
 from ledgerlens.operators.rfm import customer_totals, values_of_totals
-from ledgerlens.sources.tables import (merge_table, open_table, remove_replaced_versions, replace_table,
-                                       rewrite_buckets, stored_beside, table_exists)
+from ledgerlens.sources.tables import (add_part, merge_table, open_table, path_exists, remove_replaced_versions,
+                                       replace_table, rewrite_buckets, stored_beside, table_exists)
 
 # All tables that the summaries keep: stored sums and what is derived from them.
 SUMMARY_TABLES = ("customer_orders", "customer_totals", "rfm_values", "monthly_orders", "monthly_revenue",
@@ -33,27 +36,53 @@ SUMMARY_TABLES = ("customer_orders", "customer_totals", "rfm_values", "monthly_o
 
 def read_cleaned_table(spark: SparkSession, path: str) -> DataFrame:
     """The cleaned table written by the incremental cleaner."""
-    return spark.read.schema(schemas.TRANSACTIONS).parquet(path)
+    return spark.read.schema(schemas.TRANSACTIONS).option("recursiveFileLookup", True).parquet(path)
 
 
-def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool, path: str | None = None) -> StreamingQuery:
+def _start(writer: DataStreamWriter, checkpoint: str, available_now: bool) -> StreamingQuery:
     writer = writer.option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
-    return writer.start(path)
+    return writer.start()
+
+
+def _month(time: Column) -> Column:
+    return F.coalesce(F.date_format(time, "yyyy-MM"), F.lit("none"))
+
+
+def _stored_in_months_of(raw: DataFrame, cleaned_path: str) -> DataFrame | None:
+    """Stored lines of the months that raw lines are dated in; None before any are stored."""
+    spark = raw.sparkSession
+    if not path_exists(spark, f"{cleaned_path}/batch=*/month=*"):
+        return None
+    times = raw.select("InvoiceDate").distinct().hint("rebalance")  # so that each different text is parsed once
+    months = times.select(_month(parse_invoice_date_or_null(F.col("InvoiceDate"))).alias("month")).distinct().collect()
+    stored = spark.read.schema(T.StructType([*schemas.TRANSACTIONS, T.StructField("month", T.StringType())])).parquet(cleaned_path)
+    return stored.where(F.col("month").isin([row.month for row in months]))
+
+
+def append_new_lines(raw: DataFrame, cleaned_path: str, batch_id: int) -> None:
+    """Clean one micro-batch and add the lines that the cleaned table does not hold yet."""
+    part = f"batch={batch_id}"
+    if path_exists(raw.sparkSession, f"{cleaned_path}/{part}"):
+        return  # stored before a stop
+    lines = usable_lines(raw).select(*schemas.SOURCE_COLUMNS, F.lit(False).alias("stored"))
+    stored = _stored_in_months_of(raw, cleaned_path)
+    if stored is not None:
+        lines = lines.unionByName(stored.select(*schemas.SOURCE_COLUMNS, F.lit(True).alias("stored")))
+    new = (equal_lines_together(lines).groupBy(*schemas.SOURCE_COLUMNS).agg(F.max("stored").alias("stored"))
+           .where(~F.col("stored")).drop("stored"))
+    add_part(with_total_price(new).withColumn("month", _month(F.col("InvoiceDate"))), cleaned_path, part, "month")
 
 
 def start_incremental_clean(spark: SparkSession, source_dir: str, cleaned_path: str, checkpoint: str,
                             max_files_per_trigger: int | None = None, available_now: bool = True) -> StreamingQuery:
-    """Start the cleaning stream from ``source_dir`` into ``cleaned_path``."""
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass",
-                   "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
-    # Counting the stored lines would look up every new line once more.
-    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
+    """Start the cleaning stream from ``source_dir`` into ``cleaned_path``.  The
+    cleaned table belongs to the checkpoint: a new checkpoint needs a new one."""
     reader = spark.readStream.schema(schemas.INVOICE_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    cleaned = clean_transactions(reader.parquet(source_dir))
-    return _start(cleaned.writeStream.format("parquet").outputMode("append"), checkpoint, available_now, cleaned_path)
+    return _start(reader.parquet(source_dir).writeStream.foreachBatch(
+        lambda batch, at: append_new_lines(batch, cleaned_path, at)), checkpoint, available_now)
 
 
 def order_sums(lines: DataFrame) -> DataFrame:
@@ -121,6 +150,6 @@ def start_summaries(spark: SparkSession, cleaned_path: str, destination: str, ch
                     available_now: bool = True) -> StreamingQuery:
     """Keep the tables of the destination current as cleaned lines arrive.  The
     destination belongs to the checkpoint: a new checkpoint needs a new one."""
-    lines = spark.readStream.schema(schemas.TRANSACTIONS).parquet(cleaned_path)
+    lines = spark.readStream.schema(schemas.TRANSACTIONS).option("recursiveFileLookup", True).parquet(cleaned_path)
     return _start(lines.writeStream.foreachBatch(lambda batch, at: update_summaries(batch, destination, at)),
                   checkpoint, available_now)
