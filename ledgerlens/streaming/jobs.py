@@ -30,7 +30,7 @@ from ledgerlens.sources.tables import (add_part, merge_table, open_table, path_e
                                        replace_table, rewrite_buckets, stored_beside, table_exists)
 
 # All tables that the summaries keep: stored sums and what is derived from them.
-SUMMARY_TABLES = ("customer_orders", "customer_totals", "rfm_values", "monthly_orders", "monthly_revenue",
+SUMMARY_TABLES = ("new_orders", "customer_orders", "customer_totals", "rfm_values", "monthly_orders", "monthly_revenue",
                   "daily_revenue")
 
 
@@ -133,8 +133,11 @@ def _update_rfm_values(changed: DataFrame, destination: str) -> None:
 
 
 def update_summaries(lines: DataFrame, destination: str, batch_id: int) -> None:
-    """Add one micro-batch of cleaned lines to the tables of the destination."""
-    sums = order_sums(lines).withColumn("month", F.trunc("day", "month")).persist()
+    """Add one micro-batch of cleaned lines to the tables of the destination.
+
+    Its order sums are stored first: they are read many times, from as few files as they need.
+    """
+    sums = replace_table(order_sums(lines).withColumn("month", F.trunc("day", "month")), destination, "new_orders")
     if not sums.isEmpty():
         orders = _add_orders(sums, destination, "customer_orders", "CustomerID", batch_id)
         _update_rfm_values(customer_totals(orders), destination)
@@ -143,7 +146,6 @@ def update_summaries(lines: DataFrame, destination: str, batch_id: int) -> None:
         merge_table(daily_revenue_mart(_with_keys_of(orders, sums, "day")), destination, "daily_revenue", ["Date"])
         for name in SUMMARY_TABLES:
             remove_replaced_versions(lines.sparkSession, destination, name)
-    sums.unpersist()
 
 
 def start_summaries(spark: SparkSession, cleaned_path: str, destination: str, checkpoint: str,

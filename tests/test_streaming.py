@@ -67,3 +67,10 @@ def test_repeats_are_looked_for_in_stored_months(spark, tmp_path):
     jobs.append_new_lines(again, cleaned, 1)  # replayed after a stop
     assert sorted(row.InvoiceNo for row in jobs.read_cleaned_table(spark, cleaned).collect()) == ["1", "2", "3", "4"]
     assert {path.name for path in (tmp_path / "cleaned" / "batch=1").glob("month=*")} == {"month=2024-01"}
+
+
+def test_order_sums_of_a_delivery_lie_in_few_files(spark, tmp_path):
+    lines = clean_transactions(raw_lines(spark, *[(str(i), "1/5/2024 8:03") for i in range(100)]))
+    jobs.update_summaries(lines, str(tmp_path), 0)
+    assert len(list(tmp_path.glob("new_orders/version-*/part-*"))) == 1
+    check(spark, str(tmp_path), lines)
